@@ -54,20 +54,19 @@ def date_from_text(c: str | Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def delivery_ts_from_name(c: str | Column, prefix: str | Column | None = None) -> Column:
+def delivery_ts_from_name(c: str | Column, prefix: str | None = None) -> Column:
     """Delivery time (TIMESTAMP_NTZ) written in a delivery file name.
 
     With a prefix, the first occurrence of ``<prefix>_<14 digits>.csv`` is
-    used; without one, the 14 digits right before the final ``.csv``. NULL when
-    absent or not a real date and time.
+    used (more text may follow, as in ``.csv.bak``); without one, the 14
+    digits right before the final ``.csv``. NULL when absent or not a real
+    date and time (31 February, hour 24, second 60).
     """
     name = col_(c)
     if prefix is None:
         digits = F.regexp_extract(name, r"_([0-9]{14})\.csv$", 1)
     else:
-        prefix_col = F.lit(prefix) if isinstance(prefix, str) else prefix
-        pattern = F.concat(F.lit(r"\Q"), prefix_col, F.lit(r"\E_([0-9]{14})\.csv"))
-        digits = F.regexp_extract(name, pattern, 1)
+        digits = F.regexp_extract(name, r"\Q" + prefix + r"\E_([0-9]{14})\.csv", 1)
     parsed = F.try_to_timestamp(digits, F.lit(DELIVERY_TS_FORMAT))
     # The parse happens in the session zone and the cast back to a wall-clock
     # time uses the same zone, so the digits come back unchanged.
