@@ -202,3 +202,28 @@ class AsOf:
     def silver(self) -> dict[str, DataFrame]:
         c, p, s = self.dims
         return {"dim_customer": c, "dim_product": p, "dim_store": s, "fact_sales": self.fact_sales()}
+
+
+def bronze_gate_passes(spark: SparkSession, data_dir: str, schedule: Schedule) -> list[dt.datetime]:
+    """Runs whose bronze gate passes, without running them.
+
+    Bronze never loses rows and stamps every row, so after run r a bronze
+    table is non-empty once any line of its feed was loaded, and holds a NULL
+    key once any NULL-key line was loaded (such lines are always inserted).
+    One grouped aggregate per feed gives both first runs.
+    """
+    firsts = []
+    for feed in (CUSTOMERS, PRODUCTS, STORES, SALES):
+        lines = lines_loaded(spark, data_dir, feed, schedule)
+        row = lines.agg(F.unix_seconds(F.min("run_ts")).alias("any"),
+                        F.unix_seconds(F.min(F.when(F.col(feed.key).isNull(), F.col("run_ts")))).alias("null")
+                        ).first()
+        firsts.append((row["any"], row["null"]))
+    passes = []
+    for run_ts, _ in schedule.run_list:
+        s = int(run_ts.timestamp())
+        filled = all(a is not None and a <= s for a, _ in firsts)
+        clean = all(n is None or n > s for _, n in firsts)
+        if filled and clean:
+            passes.append(run_ts)
+    return passes

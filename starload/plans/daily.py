@@ -25,6 +25,7 @@ from starload.operators.dimensions import (
 )
 from starload.operators.keys import next_key
 from starload.operators.rows import latest_per_key, merge_upsert, new_key_rows, split_null_keys
+from starload.plans.asof import AsOf, bronze_gate_passes
 from starload.sources.deliveries import Schedule, daily_schedule, lines_loaded
 from starload.sources.feeds import BRONZE_SCHEMAS, FEEDS, Feed, typed
 from starload.sources.warehouse import Warehouse, run_key
@@ -201,6 +202,28 @@ class DailyLoad:
             out.append(self.run(run_ts, d, **kw))
         return out
 
+    def seed(self, before_date: dt.date) -> bool:
+        """Bring the warehouse to the state the gated daily runs before
+        ``before_date`` leave, without running them, when that state is plain
+        bronze: i.e. when no earlier run passed its bronze gate, so no silver
+        or gold was ever built. Returns False (and writes nothing) otherwise;
+        the caller then replays the earlier runs.
+        """
+        earlier = [r for r in self.schedule.run_list if r[1] < before_date]
+        if not earlier:
+            return True
+        if [ts for ts in bronze_gate_passes(self.spark, self.data_dir, self.schedule) if ts <= earlier[-1][0]]:
+            return False
+        state = AsOf(self.spark, self.data_dir, self.schedule, earlier[-1][1])
+        self.wh.stage("bronze", run_key(state.run_ts), {t: (state.bronze(t), "full") for t in BRONZE_TABLES})
+        return True
+
+    def bring_to(self, before_date: dt.date) -> None:
+        """State of the gated daily runs before ``before_date``: seeded when
+        possible, replayed otherwise."""
+        if not self.seed(before_date):
+            self.replay(upto=before_date - dt.timedelta(days=1))
+
     # ------------------------------------------------------------ outputs
 
     def report_frame(self, results: list[RunResult]) -> DataFrame:

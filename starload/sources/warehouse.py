@@ -152,10 +152,9 @@ class Warehouse:
         entries = self._entries(layer, table, upto, before)
         if not entries:
             return self.spark.createDataFrame([], schema)
-        last_key, last = entries[-1]
-        if last["mode"] == "full":
-            return self.spark.read.schema(schema).parquet(last["path"])
-        paths = [e["path"] for _, e in entries if e["mode"] == "increment"]
+        # The newest whole copy, plus every increment committed after it.
+        start = max((i for i, (_, e) in enumerate(entries) if e["mode"] == "full"), default=0)
+        paths = [e["path"] for _, e in entries[start:]]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def published_key(self, layer: str) -> str | None:
