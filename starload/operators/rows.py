@@ -84,4 +84,4 @@ def first_arrivals(lines: DataFrame, key: str, run_col: str = "run_ts") -> DataF
     """
     keyed, nulls = split_null_keys(lines, key)
     first = keyed.groupBy(key).agg(F.min(run_col).alias(run_col))
-    return keyed.join(first, [key, run_col], "left_semi").unionByName(nulls)
+    return keyed.join(first, [key, run_col], "left_semi").select(*lines.columns).unionByName(nulls)
