@@ -95,3 +95,90 @@ def delivery_load_log(spark: SparkSession, data_dir: str, log_dir: str | None =
     path = log_dir or scratch_dir(spark, "load_log")
     log.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the feed tables as views.
+
+PRICE_CAST_SQL = r"""
+SELECT ProductID, source_file, UnitPrice AS price_text,
+       CASE WHEN regexp_matches(UnitPrice, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+            THEN TRY_CAST(regexp_replace(UnitPrice, '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END AS UnitPrice,
+       CASE WHEN regexp_matches(UnitPrice, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$')
+            THEN TRY_CAST(regexp_replace(UnitPrice, '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END IS NOT NULL AS valid
+FROM product_feed
+"""
+
+TXN_DATE_PARSE_SQL = r"""
+SELECT TransactionID, source_file, TxnDate AS date_text,
+       CASE WHEN regexp_matches(TxnDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TxnDate NOT LIKE '0000%'
+            THEN TRY_CAST(TxnDate AS DATE) END AS TxnDate,
+       CASE WHEN regexp_matches(TxnDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TxnDate NOT LIKE '0000%'
+            THEN TRY_CAST(TxnDate AS DATE) END IS NOT NULL AS valid
+FROM sales_feed
+"""
+
+SALES_LINE_VALIDATION_SQL = r"""
+WITH l AS (
+  SELECT *,
+         CASE WHEN regexp_matches(TxnDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TxnDate NOT LIKE '0000%'
+              THEN TRY_CAST(TxnDate AS DATE) END AS d,
+         CAST(try_strptime(regexp_extract(source_file, '_([0-9]{14})\.csv$', 1), '%d%m%Y%H%M%S') AS DATE) AS delivered
+  FROM sales_feed)
+SELECT source_file, TransactionID, 'null_transaction_id' AS reason FROM l WHERE TransactionID IS NULL
+UNION ALL SELECT source_file, TransactionID, 'null_customer' FROM l WHERE CustomerID IS NULL
+UNION ALL SELECT source_file, TransactionID, 'null_product' FROM l WHERE ProductID IS NULL
+UNION ALL SELECT source_file, TransactionID, 'null_store' FROM l WHERE StoreID IS NULL
+UNION ALL SELECT source_file, TransactionID, 'bad_quantity' FROM l WHERE Quantity IS NULL OR Quantity <= 0
+UNION ALL SELECT source_file, TransactionID, 'bad_date' FROM l WHERE d IS NULL
+UNION ALL SELECT source_file, TransactionID, 'date_out_of_range' FROM l
+  WHERE d IS NOT NULL AND (d < DATE '2020-01-01' OR d > delivered)
+"""
+
+DELIVERY_PROFILE_SQL = r"""
+WITH p AS (
+  SELECT 'customers' AS feed, source_file, count(*) AS n_lines,
+         count(*) FILTER (WHERE CustomerID IS NULL) AS n_null_key, count(DISTINCT CustomerID) AS n_keys,
+         count(*) - count(DISTINCT (CustomerID, CustomerName, Email, City, Address, LastUpdated)) AS n_repeated
+  FROM customer_feed GROUP BY source_file
+  UNION ALL
+  SELECT 'products', source_file, count(*), count(*) FILTER (WHERE ProductID IS NULL), count(DISTINCT ProductID),
+         count(*) - count(DISTINCT (ProductID, ProductName, Category, UnitPrice))
+  FROM product_feed GROUP BY source_file
+  UNION ALL
+  SELECT 'stores', source_file, count(*), count(*) FILTER (WHERE StoreID IS NULL), count(DISTINCT StoreID),
+         count(*) - count(DISTINCT (StoreID, StoreName, Region))
+  FROM store_feed GROUP BY source_file
+  UNION ALL
+  SELECT 'sales', source_file, count(*), count(*) FILTER (WHERE TransactionID IS NULL),
+         count(DISTINCT TransactionID),
+         count(*) - count(DISTINCT (TransactionID, CustomerID, ProductID, StoreID, Quantity, TxnDate))
+  FROM sales_feed GROUP BY source_file)
+SELECT feed, source_file,
+       try_strptime(regexp_extract(source_file, '_([0-9]{14})\.csv$', 1), '%d%m%Y%H%M%S') AS delivery_ts,
+       n_lines, n_null_key, n_keys, n_repeated
+FROM p
+"""
+
+DELIVERY_LOAD_LOG_SQL = r"""
+WITH f AS (
+  SELECT 'customers' AS feed, source_file, count(*) AS n_lines FROM customer_feed GROUP BY source_file
+  UNION ALL SELECT 'products', source_file, count(*) FROM product_feed GROUP BY source_file
+  UNION ALL SELECT 'stores', source_file, count(*) FROM store_feed GROUP BY source_file
+  UNION ALL SELECT 'sales', source_file, count(*) FROM sales_feed GROUP BY source_file),
+t AS (
+  SELECT *, try_strptime(regexp_extract(source_file, '_([0-9]{14})\.csv$', 1), '%d%m%Y%H%M%S') AS delivery_ts
+  FROM f),
+w AS (
+  SELECT *, greatest(CAST(delivery_ts - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND AS DATE) + 1,
+                     DATE '2024-02-01') AS window_date
+  FROM t),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, window_date ORDER BY delivery_ts DESC, source_file DESC) AS rk
+  FROM w)
+SELECT feed, source_file, delivery_ts,
+       CASE WHEN rk = 1 AND window_date <= DATE '2024-03-19' THEN window_date END AS loaded_on,
+       CASE WHEN window_date > DATE '2024-03-19' THEN 'pending' WHEN rk = 1 THEN 'loaded'
+            ELSE 'superseded' END AS status,
+       n_lines
+FROM r
+"""
