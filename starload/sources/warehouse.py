@@ -167,5 +167,23 @@ class Warehouse:
             return self.spark.createDataFrame([], self.schemas[layer][table])
         return self.read(layer, table, upto=key)
 
+    def register(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> None:
+        """Expose the current tables by name: a database per layer and a view
+        per table over its committed folders (gold: the published copy), so
+        that ``spark.table("silver.dim_customer")`` reads the live state."""
+        for layer in layers:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            key = self.published_key(layer) if layer == "gold" else None
+            for table, schema in self.schemas[layer].items():
+                if layer == "gold" and key is None:
+                    continue
+                entries = self._entries(layer, table, key, None)
+                if not entries:
+                    continue
+                start = max((i for i, (_, e) in enumerate(entries) if e["mode"] == "full"), default=0)
+                cols = ", ".join(f"`{f.name}`" for f in schema.fields)
+                body = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{e['path']}`" for _, e in entries[start:])
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {body}")
+
     def staged_keys(self, layer: str) -> list[str]:
         return sorted({c.run_key for c in self.commits if c.kind == "stage" and c.layer == layer})

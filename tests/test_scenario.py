@@ -97,3 +97,13 @@ def test_gates_stop_and_gold_stays_hidden(spark, feeds, schedule, tmp_dir):
     assert last_published < run_key(schedule.run_list[-1][0])
     gold = load.wh.read_published("gold", "dim_customer")
     assert gold.where(F.col("City") == "Turku").count() == 0
+
+
+def test_tables_are_registered_by_name(spark, feeds, schedule, tmp_dir):
+    load = DailyLoad(spark, feeds, tmp_dir, schedule)
+    for run_ts, run_date in schedule.run_list[:4]:
+        load.run(run_ts, run_date)
+    load.wh.register()
+    assert spark.table("silver.dim_customer").count() == 4
+    assert spark.table("gold.fact_sales").count() == 2
+    assert spark.table("bronze.raw_sales").count() == 2
