@@ -89,13 +89,14 @@ def check_expired_has_active(dim: DataFrame, key: str = "CustomerID", sk: str =
     build side grows with the dimension.
     """
     active = dim.where(F.col("IsActive") == 1).select(F.col(key).alias("_k"))
-    stats = active.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_k").isNull()).alias("_nulls"))
+    # Two scalars about the active keys decide the NULL cases.
+    stats = active.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_k").isNull()).alias("nulls")).first()
+    if stats["nulls"] > 0:
+        return dim.where(F.lit(False)).select(sk, key)
     expired = dim.where(F.col("IsActive") == 0).select(sk, key)
-    unmatched = expired.join(active.where(F.col("_k").isNotNull()), F.col(key) == F.col("_k"), "left_anti")
-    # One-row statistics of the active keys decide the NULL cases.
-    guarded = unmatched.crossJoin(F.broadcast(stats)).where(
-        (F.col("_nulls") == 0) & (F.col(key).isNotNull() | (F.col("_n") == 0)))
-    return guarded.select(sk, key)
+    if stats["n"] == 0:
+        return expired
+    return expired.where(F.col(key).isNotNull()).join(active, F.col(key) == F.col("_k"), "left_anti")
 
 
 def check_amount_matches(fact: DataFrame, dim_product: DataFrame, tolerance: str = "0.01") -> DataFrame:
@@ -148,13 +149,9 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report rows
 
-def _row(check: str, table: str, violations: Column | DataFrame) -> DataFrame:
-    """One report row from either a violations DataFrame (its row count) or a
-    one-row DataFrame with a ``violations`` column."""
-    if isinstance(violations, DataFrame):
-        counted = violations.agg(F.count(F.lit(1)).alias("violations"))
-    else:
-        raise TypeError("violations must be a DataFrame")
+def _row(check: str, table: str, violations: DataFrame) -> DataFrame:
+    """One report row: the number of rows of a violations DataFrame."""
+    counted = violations.agg(F.count(F.lit(1)).alias("violations"))
     return counted.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
                           F.col("violations").cast("long").alias("violations"))
 
@@ -212,22 +209,37 @@ def silver_report(silver: Mapping[str, DataFrame]) -> DataFrame:
     return _stack(rows)
 
 
+def side_by_side(counts: Mapping[str, Mapping[str, DataFrame]], value: str) -> DataFrame:
+    """Stack one-row counts tagged (table_name, side) and spread the sides into
+    columns ``<side>_<value>``: two uncorrelated counts in one row, no join."""
+    parts = []
+    for table, sides in counts.items():
+        for side, df in sides.items():
+            parts.append(df.select(F.lit(table).alias("table_name"), F.lit(side).alias("side"),
+                                   F.col(value).cast("long").alias(value)))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    sides = list(next(iter(counts.values())))
+    return stacked.groupBy("table_name").agg(
+        *[F.max(F.when(F.col("side") == s, F.col(value))).alias(f"{s}_{value}") for s in sides])
+
+
 def counts_match(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: silver_rows, gold_rows, passed."""
-    out = None
-    for t in ("dim_customer", "dim_product", "dim_store", "fact_sales"):
-        s = silver[t].agg(F.count(F.lit(1)).alias("silver_rows"))
-        g = gold[t].agg(F.count(F.lit(1)).alias("gold_rows"))
-        part = s.crossJoin(g).select(F.lit(t).alias("table_name"), "silver_rows", "gold_rows",
-                                     (F.col("silver_rows") == F.col("gold_rows")).alias("passed"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    tables = ("dim_customer", "dim_product", "dim_store", "fact_sales")
+    counts = {t: {"silver": silver[t].agg(F.count(F.lit(1)).alias("rows")),
+                  "gold": gold[t].agg(F.count(F.lit(1)).alias("rows"))} for t in tables}
+    return side_by_side(counts, "rows").select(
+        "table_name", "silver_rows", "gold_rows", (F.col("silver_rows") == F.col("gold_rows")).alias("passed"))
 
 
 def active_counts_match(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
-    s = silver["dim_customer"].agg(F.count_if(F.col("IsActive") == 1).cast("long").alias("silver_active"))
-    g = gold["dim_customer"].agg(F.count_if(F.col("IsActive") == 1).cast("long").alias("gold_active"))
-    return s.crossJoin(g).withColumn("passed", F.col("silver_active") == F.col("gold_active"))
+    """silver_active, gold_active (IsActive = 1 rows of dim_customer), passed."""
+    active = lambda df: df.agg(F.count_if(F.col("IsActive") == 1).alias("active"))
+    counts = {"dim_customer": {"silver": active(silver["dim_customer"]), "gold": active(gold["dim_customer"])}}
+    return side_by_side(counts, "active").select(
+        "silver_active", "gold_active", (F.col("silver_active") == F.col("gold_active")).alias("passed"))
 
 
 def gold_report(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame], run_date: dt.date) -> DataFrame:

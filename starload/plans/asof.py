@@ -88,7 +88,7 @@ class AsOf:
 
     # ------------------------------------------------------------ helpers
 
-    def _null_key_rows(self, feed: Feed, cleanse) -> DataFrame | None:
+    def _null_key_rows(self, feed: Feed, cleanse) -> DataFrame:
         """One row per silver run once bronze holds a NULL-key line of ``feed``:
         the newest NULL-key record at that run (latest run, then the other
         columns ascending), cleansed. Columns: run_ts, run_date, attributes."""

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.dimensions import (
-    SILVER_SCHEMAS, SILVER_TABLES, changed_customers, customer_source, fact_merge as merge_facts, product_source,
+    SILVER_SCHEMAS, SILVER_TABLES, changed_customers, fact_merge as merge_facts, product_source,
     scd1_apply, scd2_apply, store_source,
 )
 from starload.operators.keys import next_key
+from starload.operators.quality import side_by_side
 from starload.plans.asof import AsOf
 from starload.plans.daily import SCHEMAS, DailyLoad
 from starload.sources.deliveries import LAST_RUN_DATE
@@ -244,14 +245,10 @@ def gold_silver_reconcile(spark: SparkSession, data_dir: str, run_date: str = DE
     prev = state.previous()
     silver = state.silver()
     gold = prev.silver() if prev is not None else {t: _empty(spark, t) for t in SILVER_TABLES}
-    parts = []
-    for t in SILVER_TABLES:
-        s_only = silver[t].exceptAll(gold[t]).agg(F.count(F.lit(1)).alias("only_in_silver"))
-        g_only = gold[t].exceptAll(silver[t]).agg(F.count(F.lit(1)).alias("only_in_gold"))
-        parts.append(s_only.crossJoin(g_only).select(
-            F.lit(t).alias("table_name"), "only_in_silver", "only_in_gold",
-            ((F.col("only_in_silver") == 0) & (F.col("only_in_gold") == 0)).alias("passed")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = {t: {"only_in_silver": silver[t].exceptAll(gold[t]).agg(F.count(F.lit(1)).alias("rows")),
+                  "only_in_gold": gold[t].exceptAll(silver[t]).agg(F.count(F.lit(1)).alias("rows"))}
+              for t in SILVER_TABLES}
+    return side_by_side(counts, "rows").select(
+        "table_name", F.col("only_in_silver_rows").alias("only_in_silver"),
+        F.col("only_in_gold_rows").alias("only_in_gold"),
+        ((F.col("only_in_silver_rows") == 0) & (F.col("only_in_gold_rows") == 0)).alias("passed"))
