@@ -24,7 +24,6 @@ the tests check that both agree.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,10 +36,17 @@ from starload.operators.keys import assign_keys
 from starload.operators.rows import first_arrivals, latest_per_key, split_null_keys
 from starload.sources.deliveries import Schedule, daily_schedule, lines_loaded
 from starload.sources.feeds import BRONZE_SCHEMAS, CUSTOMERS, PRODUCTS, SALES, STORES, Feed, typed
+from starload.sources.warehouse import checkpoint_root
 
 
 class AsOf:
-    """State of every warehouse table after the run at ``run_ts``."""
+    """State of every warehouse table after the run at ``run_ts``.
+
+    The dimensions and facts are materialised once per instance with a
+    reliable ``checkpoint()`` (into the session's checkpoint folder): later
+    jobs read them back instead of re-planning and re-running the whole
+    derivation, and lineage stays short.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, schedule: Schedule | None = None,
                  run_date: dt.date | str | None = None):
@@ -49,6 +55,13 @@ class AsOf:
         self.schedule = schedule or daily_schedule(spark, data_dir)
         self.run_ts, self.run_date = (self.schedule.run_at(run_date) if run_date is not None
                                       else self.schedule.run_list[-1])
+        self._kept: dict[str, DataFrame] = {}
+
+    def _keep(self, name: str, build) -> DataFrame:
+        if name not in self._kept:
+            checkpoint_root(self.spark)
+            self._kept[name] = build().checkpoint(eager=True)
+        return self._kept[name]
 
     def at(self, run_date: dt.date | str) -> AsOf:
         return AsOf(self.spark, self.data_dir, self.schedule, run_date)
@@ -82,6 +95,9 @@ class AsOf:
         return rows
 
     def bronze(self, table: str) -> DataFrame:
+        return self._keep(table, lambda: self._bronze(table))
+
+    def _bronze(self, table: str) -> DataFrame:
         feed = {f.table: f for f in (CUSTOMERS, PRODUCTS, STORES, SALES)}[table]
         rows = self._bronze_rows(feed).withColumn("ingested_at", F.col("run_ts"))
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_SCHEMAS[table].fields])
@@ -108,6 +124,9 @@ class AsOf:
     # ------------------------------------------------------------ dimensions
 
     def dim_store(self) -> DataFrame:
+        return self._keep("dim_store", self._dim_store)
+
+    def _dim_store(self) -> DataFrame:
         lines = self.lines(STORES)
         keyed = lines.where(F.col("StoreID").isNotNull())
         latest = latest_per_key(keyed, ["StoreID"], [F.col("run_ts").desc(), *nulls_last_key(*STORES.attributes)])
@@ -119,6 +138,9 @@ class AsOf:
         return conform(rows, "dim_store")
 
     def dim_product(self) -> DataFrame:
+        return self._keep("dim_product", self._dim_product)
+
+    def _dim_product(self) -> DataFrame:
         bronze = first_arrivals(self.lines(PRODUCTS), "ProductID")
         keyed = bronze.where(F.col("ProductID").isNotNull())
         latest = latest_per_key(keyed, ["ProductID"], nulls_last_key(*PRODUCTS.attributes))
@@ -167,6 +189,9 @@ class AsOf:
         )
 
     def dim_customer(self) -> DataFrame:
+        return self._keep("dim_customer", self._dim_customer)
+
+    def _dim_customer(self) -> DataFrame:
         known = self.customer_versions()
         nulls = self._null_key_rows(CUSTOMERS, cleanse_customers).select(
             "CustomerID", "CustomerName", "Email", "City", "Address",
@@ -185,9 +210,9 @@ class AsOf:
     # ------------------------------------------------------------ facts
 
     def latest_sales(self) -> DataFrame:
-        return latest_sales(self.bronze("raw_sales"))
+        return self._keep("latest_sales", lambda: latest_sales(self.bronze("raw_sales")))
 
-    @cached_property
+    @property
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.dim_customer(), self.dim_product(), self.dim_store()
 
@@ -195,6 +220,9 @@ class AsOf:
         return build_facts(self.latest_sales(), *self.dims)
 
     def fact_sales(self) -> DataFrame:
+        return self._keep("fact_sales", self._fact_sales)
+
+    def _fact_sales(self) -> DataFrame:
         sales = self.latest_sales().withColumnRenamed("ingested_at", "_first")
         built = build_facts(sales, *self.dims, keep=("_first",))
         return conform(assign_keys(built, "SalesSK", "TransactionID", 1, run_col="_first"), "fact_sales")

@@ -136,13 +136,16 @@ def check_txn_date_range(spark: SparkSession, data_dir: str, run_date: str = DEF
 
 # ---------------------------------------------------------------- gates
 
-def _gate_load(spark: SparkSession, data_dir: str, run_date: str, purpose: str) -> tuple[DailyLoad, AsOf]:
-    """A scratch warehouse holding bronze and silver after ``run_date``."""
+def _gate_load(spark: SparkSession, data_dir: str, run_date: str, layer: str) -> tuple[DailyLoad, AsOf]:
+    """A scratch warehouse holding the state after ``run_date`` that the
+    ``layer`` gate reads: bronze for the bronze gate, silver otherwise."""
     state = _state(spark, data_dir, run_date)
-    load = DailyLoad(spark, data_dir, scratch_dir(spark, purpose), state.schedule)
+    load = DailyLoad(spark, data_dir, scratch_dir(spark, f"{layer}_gate"), state.schedule)
     rkey = run_key(state.run_ts)
-    load.wh.stage("bronze", rkey, {t: (df, "full") for t, df in _bronze(state).items()})
-    load.wh.stage("silver", rkey, {t: (df, "full") for t, df in state.silver().items()})
+    if layer == "bronze":
+        load.wh.stage("bronze", rkey, {t: (df, "full") for t, df in _bronze(state).items()})
+    else:
+        load.wh.stage("silver", rkey, {t: (df, "full") for t, df in state.silver().items()})
     return load, state
 
 
@@ -154,19 +157,19 @@ def _report(load: DailyLoad, rows: list[dict]) -> DataFrame:
 
 def bronze_gate(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """The bronze gate's nine report rows; the report is kept with the state."""
-    load, state = _gate_load(spark, data_dir, run_date, "bronze_gate")
+    load, state = _gate_load(spark, data_dir, run_date, "bronze")
     return _report(load, load.bronze_gate(state.run_ts))
 
 
 def silver_gate(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """The silver gate's seventeen report rows."""
-    load, state = _gate_load(spark, data_dir, run_date, "silver_gate")
+    load, state = _gate_load(spark, data_dir, run_date, "silver")
     return _report(load, load.silver_gate(state.run_ts))
 
 
 def gold_gate(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """The gold gate's eleven rows over this run's staged (unpublished) gold."""
-    load, state = _gate_load(spark, data_dir, run_date, "gold_gate")
+    load, state = _gate_load(spark, data_dir, run_date, "gold")
     load.gold_stage(state.run_ts)
     rows = load.gold_gate(state.run_ts, state.run_date)
     if all(r["passed"] for r in rows):

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from starload.operators.dimensions import latest_sales
 from starload.plans.asof import AsOf
 from starload.sources.deliveries import lines_loaded
 from starload.sources.feeds import SALES
@@ -26,13 +27,14 @@ def plan(df, mode="simple"):
 
 
 def test_star_jobs_run_without_python(state):
-    for df in (state.fact_sales(), state.dim_customer(), state.dim_product(), state.dim_store()):
+    # The derivations themselves, before they are materialised.
+    for df in (state._fact_sales(), state._dim_customer(), state._dim_product(), state._dim_store()):
         text = plan(df)
         assert "Python" not in text and "ArrowEval" not in text and "MapInPandas" not in text
 
 
 def test_latest_row_per_key_is_limited_before_the_shuffle(state):
-    assert "WindowGroupLimit" in plan(state.latest_sales())
+    assert "WindowGroupLimit" in plan(latest_sales(state.bronze("raw_sales")))
 
 
 def test_single_run_reads_push_the_file_filter_to_the_scan(spark, state):
