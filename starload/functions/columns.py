@@ -93,11 +93,13 @@ def amount(quantity: str | Column, unit_price: str | Column) -> Column:
     """Quantity times unit price as DECIMAL(10,2); NULL when either is NULL.
 
     The product is exact in DECIMAL(21,4) before it is stored with two places.
+    A product too large for DECIMAL(10,2) is NULL as well, so one bad line
+    fails the amount checks of the gate instead of aborting the whole load.
     """
     price = col_(unit_price)
     return F.when(
         price.isNotNull(),
-        (col_(quantity).cast("decimal(10,2)") * price).cast("decimal(10,2)"),
+        (col_(quantity).cast("decimal(10,2)") * price).try_cast("decimal(10,2)"),
     )
 
 

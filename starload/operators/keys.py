@@ -43,6 +43,17 @@ def assign_keys(rows: DataFrame, sk: str, key: str, start: int | Column = 1,
     )
 
 
+def next_keys(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """:func:`next_key` of several tables ({name: (table, sk column)}) in one job."""
+    parts = [df.agg(F.max(sk).cast("long").alias("top")).select(F.lit(name).alias("name"), "top")
+             for name, (df, sk) in tables.items()]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    tops = {r["name"]: r["top"] for r in stacked.collect()}
+    return {name: 1 if tops.get(name) is None else int(tops[name]) + 1 for name in tables}
+
+
 def next_key(existing: DataFrame, sk: str) -> int:
     """Largest existing surrogate key + 1 (1 for an empty table)."""
     top = existing.agg(F.max(sk)).first()[0]

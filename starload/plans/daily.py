@@ -23,7 +23,7 @@ from starload.operators.dimensions import (
     SILVER_SCHEMAS, SILVER_TABLES, build_facts, customer_source, fact_merge, latest_sales, product_source,
     scd1_apply, scd2_apply, store_source,
 )
-from starload.operators.keys import next_key
+from starload.operators.keys import next_keys
 from starload.operators.rows import latest_per_key, merge_upsert, new_key_rows, split_null_keys
 from starload.plans.asof import AsOf, bronze_gate_passes
 from starload.sources.deliveries import Schedule, daily_schedule, lines_loaded
@@ -104,20 +104,21 @@ class DailyLoad:
         rkey = run_key(run_ts)
         bronze = self.bronze_tables(rkey)
         prev = self.silver_tables(rkey, before=True)
+        start = next_keys({t: (prev[t], sk) for t, sk in (("dim_customer", "CustomerSK"), ("dim_product", "ProductSK"),
+                                                          ("dim_store", "StoreSK"), ("fact_sales", "SalesSK"))})
         dims = {
             "dim_customer": (scd2_apply(prev["dim_customer"], customer_source(bronze["raw_customers"]), run_date,
-                                        next_key(prev["dim_customer"], "CustomerSK")), "full"),
+                                        start["dim_customer"]), "full"),
             "dim_product": (scd1_apply(prev["dim_product"], product_source(bronze["raw_products"], run_date),
-                                       "dim_product", "ProductID", "ProductSK",
-                                       next_key(prev["dim_product"], "ProductSK")), "full"),
+                                       "dim_product", "ProductID", "ProductSK", start["dim_product"]), "full"),
             "dim_store": (scd1_apply(prev["dim_store"], store_source(bronze["raw_stores"]), "dim_store", "StoreID",
-                                     "StoreSK", next_key(prev["dim_store"], "StoreSK")), "full"),
+                                     "StoreSK", start["dim_store"]), "full"),
         }
         written = self.wh.write_folders("silver", rkey, dims)
         new_dims = {t: self.spark.read.schema(SILVER_SCHEMAS[t]).parquet(w["path"]) for t, w in written.items()}
         built = build_facts(latest_sales(bronze["raw_sales"]), new_dims["dim_customer"], new_dims["dim_product"],
                             new_dims["dim_store"])
-        facts = fact_merge(prev["fact_sales"], built, next_key(prev["fact_sales"], "SalesSK"))
+        facts = fact_merge(prev["fact_sales"], built, start["fact_sales"])
         written.update(self.wh.write_folders("silver", rkey, {"fact_sales": (facts, "full")}))
         self.wh.commit("silver", rkey, written)
 
@@ -134,9 +135,7 @@ class DailyLoad:
 
     def _gate(self, layer: str, report: DataFrame, run_ts: dt.datetime) -> list[dict]:
         rows = [dict(r.asDict(), layer=layer) for r in report.collect()]
-        kept = self.spark.createDataFrame(
-            [(r["layer"], r["check"], r["table_name"], r["violations"], r["passed"]) for r in rows], REPORT_SCHEMA)
-        self.wh.stage(f"report_{layer}", run_key(run_ts), {"gate_report": (kept, "full")})
+        self.wh.keep_report(layer, run_key(run_ts), rows)
         return rows
 
     def bronze_gate(self, run_ts: dt.datetime) -> list[dict]:
@@ -226,6 +225,12 @@ class DailyLoad:
 
     # ------------------------------------------------------------ outputs
 
+    def kept_reports(self) -> DataFrame:
+        """Every gate report kept in the warehouse: run_key plus the report rows."""
+        rows = [(rkey, r["layer"], r["check"], r["table_name"], r["violations"], r["passed"])
+                for rkey, _, report in self.wh.reports() for r in report]
+        return self.spark.createDataFrame(rows, "run_key string, " + REPORT_SCHEMA.simpleString()[7:-1])
+
     def report_frame(self, results: list[RunResult]) -> DataFrame:
         rows = [(r["layer"], r["check"], r["table_name"], r["violations"], r["passed"])
                 for res in results for r in res.report]

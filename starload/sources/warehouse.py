@@ -126,6 +126,15 @@ class Warehouse:
     def commit(self, layer: str, rkey: str, written: dict[str, dict], kind: str = "stage") -> None:
         self._append_log(Commit(self._next_seq(), rkey, kind, layer, written))
 
+    def keep_report(self, layer: str, rkey: str, rows: list[dict]) -> None:
+        """Keep a gate report (a handful of rows) in the commit log itself."""
+        self._append_log(Commit(self._next_seq(), rkey, "report", layer, {"rows": rows}))
+
+    def reports(self, layer: str | None = None) -> list[tuple[str, str, list[dict]]]:
+        """Kept gate reports as (run key, layer, rows), oldest first."""
+        return [(c.run_key, c.layer, c.tables["rows"]) for c in self.commits
+                if c.kind == "report" and (layer is None or c.layer == layer)]
+
     def publish(self, layer: str, rkey: str) -> None:
         """Make the layer's tables staged at ``rkey`` the published ones."""
         self._append_log(Commit(self._next_seq(), rkey, "publish", layer, {}))

@@ -49,8 +49,8 @@ def test_delivery_ts(spark):
 
 
 def test_amount_is_exact_and_null_safe(spark):
-    df = spark.createDataFrame([(3, Decimal("2.50")), (None, Decimal("1.00")), (2, None), (-1, Decimal("4.00"))],
-                               "q int, p decimal(10,2)")
+    df = spark.createDataFrame([(3, Decimal("2.50")), (None, Decimal("1.00")), (2, None), (-1, Decimal("4.00")),
+                                (9999, Decimal("99999999.99"))], "q int, p decimal(10,2)")
     got = [r.a for r in df.select(amount("q", "p").alias("a")).collect()]
-    assert got == [Decimal("7.50"), None, None, Decimal("-4.00")]
+    assert got == [Decimal("7.50"), None, None, Decimal("-4.00"), None]
     assert dict(df.select(amount("q", "p").alias("a")).dtypes)["a"] == "decimal(10,2)"
