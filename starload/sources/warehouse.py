@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,11 +117,18 @@ class Warehouse:
         return {t: w["path"] for t, w in written.items()}
 
     def write_folders(self, layer: str, rkey: str, tables: dict[str, tuple[DataFrame, str]]) -> dict[str, dict]:
-        written = {}
-        for name, (df, mode) in tables.items():
-            path = f"{self.root}/{layer}/{name}/{rkey}-{uuid.uuid4().hex[:12]}"
-            df.write.parquet(path)
-            written[name] = {"path": path, "mode": mode}
+        """Write each table to a new folder. The writes are independent Spark
+        jobs, submitted together so they share the cluster."""
+        written = {name: {"path": f"{self.root}/{layer}/{name}/{rkey}-{uuid.uuid4().hex[:12]}", "mode": mode}
+                   for name, (_, mode) in tables.items()}
+        if len(tables) == 1:
+            (name, (df, _)), = tables.items()
+            df.write.parquet(written[name]["path"])
+            return written
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = [pool.submit(df.write.parquet, written[name]["path"]) for name, (df, _) in tables.items()]
+            for f in futures:
+                f.result()
         return written
 
     def commit(self, layer: str, rkey: str, written: dict[str, dict], kind: str = "stage") -> None:
