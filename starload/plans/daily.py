@@ -39,7 +39,6 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("violations", T.LongType()),
     T.StructField("passed", T.BooleanType()),
 ])
-SIZE_SCHEMA = "layer string, table_name string, total_rows bigint, active_rows bigint"
 
 
 @dataclass
@@ -229,7 +228,8 @@ class DailyLoad:
         """Every gate report kept in the warehouse: run_key plus the report rows."""
         rows = [(rkey, r["layer"], r["check"], r["table_name"], r["violations"], r["passed"])
                 for rkey, _, report in self.wh.reports() for r in report]
-        return self.spark.createDataFrame(rows, "run_key string, " + REPORT_SCHEMA.simpleString()[7:-1])
+        return self.spark.createDataFrame(rows, T.StructType([T.StructField("run_key", T.StringType()),
+                                                              *REPORT_SCHEMA.fields]))
 
     def report_frame(self, results: list[RunResult]) -> DataFrame:
         rows = [(r["layer"], r["check"], r["table_name"], r["violations"], r["passed"])
