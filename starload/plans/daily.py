@@ -89,6 +89,9 @@ class DailyLoad:
             delivery = lines_loaded(self.spark, self.data_dir, feed, self.schedule, only_ts=run_ts)
             tables[feed.table] = ingest_feed(target, delivery, feed, run_ts)
         self.wh.stage("bronze", rkey, tables)
+        for feed in FEEDS:
+            if not feed.upsert:
+                self.wh.compact("bronze", feed.table, rkey)
 
     def bronze_tables(self, rkey: str) -> dict[str, DataFrame]:
         return {t: self.wh.read("bronze", t, upto=rkey) for t in BRONZE_TABLES}

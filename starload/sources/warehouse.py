@@ -174,6 +174,18 @@ class Warehouse:
         paths = [e["path"] for _, e in entries[start:]]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def compact(self, layer: str, table: str, rkey: str, max_parts: int = 16) -> bool:
+        """When ``table`` at ``rkey`` is the union of more than ``max_parts``
+        folders, write it once as a whole copy committed under ``rkey``, so
+        later reads list one folder plus the increments after it."""
+        entries = self._entries(layer, table, rkey, None)
+        start = max((i for i, (_, e) in enumerate(entries) if e["mode"] == "full"), default=0)
+        if len(entries) - start <= max_parts:
+            return False
+        whole = self.read(layer, table, upto=rkey)
+        self.commit(layer, rkey, self.write_folders(layer, rkey, {table: (whole, "full")}))
+        return True
+
     def published_key(self, layer: str) -> str | None:
         keys = [c.run_key for c in self.commits if c.kind == "publish" and c.layer == layer]
         return max(keys) if keys else None
