@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starload.functions.columns import date_from_text, delivery_ts_from_name, price_from_text
 from starload.operators.quality import EARLIEST_TXN_DATE
 from starload.sources.deliveries import FIRST_RUN_DATE, LAST_RUN_DATE, daily_file_log, delivery_files
-from starload.sources.feeds import FEEDS, PRODUCTS, SALES, read_feed
+from starload.sources.feeds import FEEDS, PRODUCTS, SALES, read_feed, spread
 from starload.sources.warehouse import scratch_dir
 
 
@@ -53,7 +53,7 @@ def flag_sales_lines(lines: DataFrame, earliest: dt.date = EARLIEST_TXN_DATE) ->
 def sales_line_validation(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Sales lines that break a rule the warehouse later enforces, one row per
     rule broken, written to a quarantine table for follow-up with the source."""
-    flagged = flag_sales_lines(read_feed(spark, data_dir, SALES))
+    flagged = flag_sales_lines(spread(spark, read_feed(spark, data_dir, SALES)))
     path = quarantine_dir or scratch_dir(spark, "quarantine")
     flagged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

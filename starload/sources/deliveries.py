@@ -123,9 +123,30 @@ def _fixed_loads(spark: SparkSession, loads: DataFrame, runs: DataFrame,
     return Schedule(runs, loads_df, run_list, by_run)
 
 
+_SCHEDULES: dict = {}
+
+
+def _signature(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...]) -> tuple:
+    """The files behind the feed tables: a schedule stays valid while they do."""
+    return tuple(tuple(sorted(read_feed_files(spark, data_dir, f))) for f in feeds)
+
+
+def read_feed_files(spark: SparkSession, data_dir: str, feed: Feed) -> list[str]:
+    return spark.read.parquet(f"{data_dir}/{feed.raw_source}.parquet").inputFiles()
+
+
 def daily_schedule(spark: SparkSession, data_dir: str, first: dt.date = FIRST_RUN_DATE,
                    last: dt.date = LAST_RUN_DATE, hour: int = RUN_HOUR_UTC,
                    feeds: tuple[Feed, ...] = FEEDS) -> Schedule:
+    """The daily schedule, computed once per session and set of feed files."""
+    key = (id(spark), data_dir, first, last, hour, feeds, _signature(spark, data_dir, feeds))
+    if key not in _SCHEDULES:
+        _SCHEDULES[key] = _daily_schedule(spark, data_dir, first, last, hour, feeds)
+    return _SCHEDULES[key]
+
+
+def _daily_schedule(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date, hour: int,
+                    feeds: tuple[Feed, ...]) -> Schedule:
     runs = daily_runs(spark, first, last, hour)
     log = daily_file_log(delivery_files(spark, data_dir, feeds), first, last, hour)
     loads = log.where(F.col("status") == "loaded").select(

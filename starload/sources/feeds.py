@@ -99,17 +99,16 @@ def typed(lines: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The delivered lines of one feed, as stored in ``<data_dir>/<raw_source>.parquet``.
+    """The delivered lines of one feed, as stored in ``<data_dir>/<raw_source>.parquet``."""
+    return spark.read.parquet(f"{data_dir}/{feed.raw_source}.parquet")
 
-    A feed stored as a few large row groups scans as fewer splits than the
-    cluster has cores; it is then spread round-robin so the per-line parsing
-    that follows runs in parallel. A feed of many files is read as it is.
-    """
-    lines = spark.read.parquet(f"{data_dir}/{feed.raw_source}.parquet")
+
+def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """For map-only jobs: a table stored as a few large row groups scans as
+    fewer splits than the cluster has cores; spread it round-robin so the
+    per-line work runs in parallel. Many-file tables are left as they are."""
     cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
 
 
 def with_delivery_ts(lines: DataFrame, name_col: str = "source_file") -> DataFrame:
