@@ -169,16 +169,17 @@ t AS (
   SELECT *, try_strptime(regexp_extract(source_file, '_([0-9]{14})\.csv$', 1), '%d%m%Y%H%M%S') AS delivery_ts
   FROM f),
 w AS (
-  SELECT *, greatest(CAST(delivery_ts - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND AS DATE) + 1,
-                     DATE '2024-02-01') AS window_date
+  SELECT *, CASE WHEN delivery_ts IS NOT NULL
+                 THEN greatest(CAST(delivery_ts - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND AS DATE) + 1,
+                               DATE '2024-02-01') END AS window_date
   FROM t),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY feed, window_date ORDER BY delivery_ts DESC, source_file DESC) AS rk
   FROM w)
 SELECT feed, source_file, delivery_ts,
        CASE WHEN rk = 1 AND window_date <= DATE '2024-03-19' THEN window_date END AS loaded_on,
-       CASE WHEN window_date > DATE '2024-03-19' THEN 'pending' WHEN rk = 1 THEN 'loaded'
-            ELSE 'superseded' END AS status,
+       CASE WHEN window_date IS NULL THEN 'undated' WHEN window_date > DATE '2024-03-19' THEN 'pending'
+            WHEN rk = 1 THEN 'loaded' ELSE 'superseded' END AS status,
        n_lines
 FROM r
 """

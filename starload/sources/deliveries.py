@@ -87,11 +87,14 @@ def daily_runs(spark: SparkSession, first: dt.date = FIRST_RUN_DATE, last: dt.da
 def daily_file_log(files: DataFrame, first: dt.date = FIRST_RUN_DATE, last: dt.date = LAST_RUN_DATE,
                    hour: int = RUN_HOUR_UTC) -> DataFrame:
     """Per delivery file: the run_date whose window holds it, and whether that
-    run loads it ('loaded'), a newer file replaced it ('superseded'), or it
-    arrived after the last run ('pending')."""
+    run loads it ('loaded'), a newer file replaced it ('superseded'), it
+    arrived after the last run ('pending'), or its name has no readable
+    delivery time ('undated')."""
     shift = F.expr(f"INTERVAL '{hour:02d}:00:00.000001' HOUR TO SECOND")
     window_date = F.date_add(F.to_date(F.col("delivery_ts") - shift), 1)
-    in_window = files.withColumn("window_date", F.greatest(window_date, F.lit(first)))
+    # A file whose name carries no readable delivery time is never loaded.
+    in_window = files.withColumn(
+        "window_date", F.when(F.col("delivery_ts").isNotNull(), F.greatest(window_date, F.lit(first))))
     newest = Window.partitionBy("feed", "window_date").orderBy(
         F.col("delivery_ts").desc(), F.col("source_file").desc()
     )
@@ -100,7 +103,8 @@ def daily_file_log(files: DataFrame, first: dt.date = FIRST_RUN_DATE, last: dt.d
     return ranked.select(
         "feed", "source_file", "delivery_ts",
         F.when(due & (F.col("_rank") == 1), F.col("window_date")).alias("loaded_on"),
-        F.when(~due, "pending").when(F.col("_rank") == 1, "loaded").otherwise("superseded").alias("status"),
+        F.when(F.col("window_date").isNull(), "undated").when(~due, "pending")
+         .when(F.col("_rank") == 1, "loaded").otherwise("superseded").alias("status"),
         "n_lines",
         "window_date",
     )
@@ -139,7 +143,7 @@ def daily_schedule(spark: SparkSession, data_dir: str, first: dt.date = FIRST_RU
                    last: dt.date = LAST_RUN_DATE, hour: int = RUN_HOUR_UTC,
                    feeds: tuple[Feed, ...] = FEEDS) -> Schedule:
     """The daily schedule, computed once per session and set of feed files."""
-    key = (id(spark), data_dir, first, last, hour, feeds, _signature(spark, data_dir, feeds))
+    key = (spark.sparkContext.applicationId, data_dir, first, last, hour, feeds, _signature(spark, data_dir, feeds))
     if key not in _SCHEDULES:
         _SCHEDULES[key] = _daily_schedule(spark, data_dir, first, last, hour, feeds)
     return _SCHEDULES[key]
