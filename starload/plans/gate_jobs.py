@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starload.operators import quality
 from starload.plans.asof import AsOf
-from starload.plans.daily import BRONZE_TABLES, DailyLoad
+from starload.plans.daily import BRONZE_TABLES, SCHEMAS, DailyLoad
 from starload.sources.deliveries import LAST_RUN_DATE
-from starload.sources.warehouse import run_key, scratch_dir
+from starload.sources.warehouse import Warehouse, run_key, scratch_dir
 
 DEFAULT_RUN = str(LAST_RUN_DATE)
 KEYS = {"raw_customers": "CustomerID", "raw_products": "ProductID", "raw_stores": "StoreID",
@@ -136,45 +136,45 @@ def check_txn_date_range(spark: SparkSession, data_dir: str, run_date: str = DEF
 
 # ---------------------------------------------------------------- gates
 
-def _gate_load(spark: SparkSession, data_dir: str, run_date: str, layer: str) -> tuple[DailyLoad, AsOf]:
-    """A scratch warehouse holding the state after ``run_date`` that the
-    ``layer`` gate reads: bronze for the bronze gate, silver otherwise."""
-    state = _state(spark, data_dir, run_date)
-    load = DailyLoad(spark, data_dir, scratch_dir(spark, f"{layer}_gate"), state.schedule)
-    rkey = run_key(state.run_ts)
-    if layer == "bronze":
-        load.wh.stage("bronze", rkey, {t: (df, "full") for t, df in _bronze(state).items()})
-    else:
-        load.wh.stage("silver", rkey, {t: (df, "full") for t, df in state.silver().items()})
-    return load, state
-
-
-def _report(load: DailyLoad, rows: list[dict]) -> DataFrame:
-    return load.spark.createDataFrame(
+def _report(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(
         [(r["check"], r["table_name"], r["violations"], r["passed"]) for r in rows],
         "check string, table_name string, violations bigint, passed boolean")
 
 
+def _gate(spark: SparkSession, state: AsOf, layer: str, report: DataFrame) -> DataFrame:
+    """Collect a gate report over the (materialised) state after the run and
+    keep it in a warehouse log of its own."""
+    rows = [dict(r.asDict(), layer=layer) for r in report.collect()]
+    Warehouse(spark, scratch_dir(spark, f"{layer}_gate"), SCHEMAS).keep_report(layer, run_key(state.run_ts), rows)
+    return _report(spark, rows)
+
+
 def bronze_gate(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
-    """The bronze gate's nine report rows; the report is kept with the state."""
-    load, state = _gate_load(spark, data_dir, run_date, "bronze")
-    return _report(load, load.bronze_gate(state.run_ts))
+    """The bronze gate's nine report rows; the report is kept."""
+    state = _state(spark, data_dir, run_date)
+    return _gate(spark, state, "bronze", quality.bronze_report(_bronze(state)))
 
 
 def silver_gate(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
-    """The silver gate's seventeen report rows."""
-    load, state = _gate_load(spark, data_dir, run_date, "silver")
-    return _report(load, load.silver_gate(state.run_ts))
+    """The silver gate's seventeen report rows; the report is kept."""
+    state = _state(spark, data_dir, run_date)
+    return _gate(spark, state, "silver", quality.silver_report(state.silver()))
 
 
 def gold_gate(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
-    """The gold gate's eleven rows over this run's staged (unpublished) gold."""
-    load, state = _gate_load(spark, data_dir, run_date, "gold")
+    """The gold gate's eleven rows over this run's staged (unpublished) gold:
+    silver is committed to a scratch warehouse, copied to new gold folders and
+    gated; gold is published there only if the gate passes."""
+    state = _state(spark, data_dir, run_date)
+    load = DailyLoad(spark, data_dir, scratch_dir(spark, "gold_gate"), state.schedule)
+    rkey = run_key(state.run_ts)
+    load.wh.stage("silver", rkey, {t: (df, "full") for t, df in state.silver().items()})
     load.gold_stage(state.run_ts)
     rows = load.gold_gate(state.run_ts, state.run_date)
     if all(r["passed"] for r in rows):
-        load.wh.publish("gold", run_key(state.run_ts))
-    return _report(load, rows)
+        load.wh.publish("gold", rkey)
+    return _report(spark, rows)
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN,
