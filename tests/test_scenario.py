@@ -107,3 +107,32 @@ def test_tables_are_registered_by_name(spark, feeds, schedule, tmp_dir):
     assert spark.table("silver.dim_customer").count() == 4
     assert spark.table("gold.fact_sales").count() == 2
     assert spark.table("bronze.raw_sales").count() == 2
+
+
+def test_restart_after_a_partial_run_equals_one_run(spark, feeds, schedule, tmp_dir):
+    import os
+
+    from starload.plans.daily import BRONZE_TABLES
+
+    runs = schedule.run_list
+    whole = DailyLoad(spark, feeds, os.path.join(tmp_dir, "whole"), schedule)
+    restarted = DailyLoad(spark, feeds, os.path.join(tmp_dir, "restarted"), schedule)
+    for run_ts, run_date in runs[:-1]:
+        whole.run(run_ts, run_date, gates=False)
+        restarted.run(run_ts, run_date, gates=False)
+    run_ts, run_date = runs[-1]
+    whole.run(run_ts, run_date, gates=False)
+    # The restarted warehouse stops after committing bronze and writing (not
+    # committing) the silver dimensions, then runs the date again twice.
+    restarted.bronze_ingest(run_ts)
+    restarted.wh.write_folders("silver", run_key(run_ts), {
+        "dim_customer": (restarted.wh.read("silver", "dim_customer"), "full")})
+    restarted.run(run_ts, run_date, gates=False)
+    restarted.run(run_ts, run_date, gates=False)
+    for layer, tables in (("bronze", BRONZE_TABLES), ("silver", ("dim_customer", "dim_product", "dim_store",
+                                                                 "fact_sales"))):
+        for t in tables:
+            a, b = whole.wh.read(layer, t), restarted.wh.read(layer, t)
+            if layer == "bronze":
+                a, b = a.drop("ingested_at"), b.drop("ingested_at")
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (layer, t)
