@@ -11,11 +11,13 @@ Texts that share a key are candidates, and each candidate pair is verified:
 the common phrases are aligned in order, within the band of shifts that the
 threshold allows, and must make up ``threshold`` of all phrases of both.
 
-No step lists the pairs of a group. Equal texts are joined to one first.
+No step lists the pairs of a large group. Equal texts are joined to one first.
 Within the texts of one key, all are compared with the densest, the one whose
 keys are shared by most texts; around an original with many edited copies that
-is the original. Texts of one key that are still apart after this are then
-compared with each other, if they share two keys.
+is the original. Texts of one key that are still apart after this are compared
+with each other if they are up to ``SMALL_GROUP``; in larger groups each is
+compared with ``DRAWN`` texts drawn at random per key, and again for as long as
+this finds links.
 
 A pair at the threshold of 0.8 shares a key with a chance of 0.41 for each of
 the 24 functions, so 3 in a million such pairs share none.
@@ -45,6 +47,8 @@ PHRASE = 5
 SKETCHES = 24
 PICKS = 4
 THRESHOLD = 0.8
+SMALL_GROUP = 32
+DRAWN = 8
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mixed(np.arange(101, SKETCHES + 101, dtype=np.uint64))
 _ORDER = mixed(np.arange(201, PICKS + 201, dtype=np.uint64)) | np.uint64(1)
@@ -159,12 +163,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
              .select(F.col("row").alias("a"), "b").distinct())
     phrases = sketches.select("row", "phrases")
     edges = written(_verified(pairs, phrases, threshold), "near-duplicates")
-    first = components(edges)
-
-    rest = _apart(live, first, threshold).join(pairs, ["a", "b"], "left_anti")
-    more = written(_verified(rest, phrases, threshold), "near-duplicates")
-    last = first if more.isEmpty() else components(edges.union(more))
-    classed = (rows.join(last, F.col("head") == F.col("node"), "left")
+    classes = components(edges)
+
+    turn = 1
+    while True:
+        more = written(_verified(_apart(live, classes, threshold, turn), phrases, threshold), "near-duplicates")
+        if more.isEmpty():
+            break
+        edges = edges.union(more)
+        classes = components(edges)
+        turn += 1
+    classed = (rows.join(classes, F.col("head") == F.col("node"), "left")
                .select("row", "key", F.coalesce("smallest", "head").alias("class")))
     names = classed.groupBy("class").agg(F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first"))
     return classed.join(names, "class").select(
@@ -172,24 +181,26 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         (F.col("row") == F.col("first.row")).alias("is_kept"))
 
 
-def _apart(live: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of texts that share two keys but no class yet."""
-    def open_groups(rows: DataFrame, by: list[str]) -> DataFrame:
-        mixed_groups = (rows.groupBy(*by).agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                        .where("low <> high").select(*by))
-        return rows.join(mixed_groups, by)
-
+def _apart(live: DataFrame, classes: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Pairs of texts that share a key but no class yet: all of a small group
+    in the first turn, and in large groups each text with some drawn anew each turn."""
     classed = (live.join(classes, F.col("row") == F.col("node"), "left")
                .select("row", "n", "k", F.coalesce("smallest", "row").alias("class")))
-    left = (open_groups(classed, ["k"]).groupBy("row", "n", "class")
-            .agg(F.sort_array(F.collect_set("k")).alias("ks")))  # at most one key per hash function
-    twos = (left.select("row", "n", "class", "ks", F.posexplode("ks").alias("i", "k1"))
-            .select("row", "n", "class", "k1", F.explode(F.slice("ks", F.col("i") + 2, SKETCHES)).alias("k2")))
-    twos = written(open_groups(twos, ["k1", "k2"]), "near-duplicates")
-    a, b = twos.alias("a"), twos.alias("b")
-    return (a.join(b, ["k1", "k2"]).where("a.class < b.class")
-            .where(F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n"))
-            .select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct())
+    drawn = F.array(*[F.max(F.struct(F.xxhash64("row", "k", F.lit(turn * DRAWN + i)).alias("h"), "row", "n", "class"))
+                      for i in range(DRAWN)])
+    groups = (classed.groupBy("k").agg(F.count(F.lit(1)).alias("size"), F.min("class").alias("low"),
+                                       F.max("class").alias("high"), drawn.alias("drawn"))
+              .where("low <> high").select("k", "size", "drawn"))
+    rows = written(classed.join(groups, "k"), "near-duplicates")
+    near = F.least("n", "bn") >= threshold * F.greatest("n", "bn")
+    large = rows.where(F.col("size") > SMALL_GROUP).withColumn("drawn", F.explode("drawn")).select(
+        F.col("row").alias("a"), "n", "class", F.col("drawn.row").alias("b"), F.col("drawn.n").alias("bn"),
+        F.col("drawn.class").alias("other")).where(F.col("class") != F.col("other"))
+    if turn == 1:
+        small = rows.where(F.col("size") <= SMALL_GROUP)
+        other = small.select("k", F.col("row").alias("b"), F.col("n").alias("bn"), F.col("class").alias("other"))
+        large = large.union(small.join(other, "k").where("class < other").select("row", "n", "class", "b", "bn", "other"))
+    return large.where(near).select("a", "b").distinct()
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -37,12 +37,15 @@ from pyspark.sql import functions as F
 from starload.llm.words import Words, mixed, ragged, sequences, sliced, split_words
 
 PHRASE = 8
+#: A run has fewer windows than this, also in a text that repeats one word.
+RUN = 4096
 _PLACE = np.uint64((1 << 24) - 1)
 
 
 def _phrase_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that name the same occurrence of a phrase: text number,
-    first word (within the batch), number of windows, hash of the phrase."""
+    """Runs of windows that name the same phrase: text number, first word
+    (within the batch), number of windows, hash of the phrase, and how many
+    occurrences of it the run names."""
     phrases = sequences(words.hashes, PHRASE)
     n = np.diff(words.first)
     text = np.repeat(np.arange(len(n)), n)
@@ -56,39 +59,43 @@ def _phrase_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.
         width += step
     windows = np.flatnonzero(place[:len(least)].astype(np.int64) + window <= n[text[:len(least)]])
     if not len(windows):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     named = (least[windows] & _PLACE).astype(np.int64)
     # The phrase lies at most ``reach`` words on; its low bits tell how far.
     ahead = (named - (place[windows] & _PLACE).astype(np.int64)) % (1 << 24)
     at = windows + ahead
+    named = phrases[at]
     new = np.ones(len(windows), bool)
-    new[1:] = (at[1:] != at[:-1]) | (windows[1:] != windows[:-1] + 1) | (text[windows[1:]] != text[windows[:-1]])
+    new[1:] = (named[1:] != named[:-1]) | (text[windows[1:]] != text[windows[:-1]])
+    new |= place[windows] % RUN == 0
     start = np.flatnonzero(new)
     length = np.diff(np.append(start, len(windows)))
-    return text[windows[start]], windows[start], length, phrases[at[start]]
+    times = np.add.reduceat(new | (at != np.append(-1, at[:-1])), start, dtype=np.int64)
+    return text[windows[start]], windows[start], length, named[start], times
 
 
 def _find_phrases(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words = split_words(batch.column(1))
-            text, begin, length, phrase = _phrase_runs(words, window)
+        for batch in sliced(batches, 2):
+            words = split_words(batch.column(2))
+            text, begin, length, phrase, times = _phrase_runs(words, window)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(text)), pa.array(phrase.view(np.int64)),
-                pa.array((begin - words.first[text]) * 64 + length)], ["digest", "phrase", "run"])
+                pa.array((begin - words.first[text]) * (2 * RUN) + length), pa.array(times)],
+                ["digest", "phrase", "run", "times"])
     return run
 
 
 def _list_windows(window: int):
     """The hashes of all windows in the runs of repeated phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, 2):
-            words = split_words(batch.column(2))
+        for batch in sliced(batches, 3):
+            words = split_words(batch.column(3))
             hashes, phrases = sequences(words.hashes, window), sequences(words.hashes, PHRASE)
             runs = batch.column(1)
             text = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
             packed = runs.flatten().to_numpy(zero_copy_only=False)
-            begin, length = packed // 64, packed % 64
+            begin, length = packed // (2 * RUN), packed % (2 * RUN)
             at = begin + words.first[text]
             # A run's last window begins at or before its phrase, its first window reaches the phrase's end.
             phrase = _phrase_of(phrases, words, text, at, length, window)
@@ -186,11 +193,14 @@ def without_repeats(docs: DataFrame, text: str = "text", window: int = 35) -> Da
     empty), ``n_words``, ``n_removed``, ``kept_text`` (the kept words joined by
     spaces) and ``kept_sha256``. Join it with :func:`digest` of any table."""
     texts = (docs.select(digest(text).alias("digest"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+             .where("digest is not null")
              .groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.first("text").alias("text")))
-    runs = texts.select("digest", "text").mapInArrow(_find_phrases(window), "digest binary, phrase long, run long")
-    repeated = runs.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
+    # All three passes over the texts ask for the same columns, so the texts are shuffled once.
+    runs = texts.select("digest", "copies", "text").mapInArrow(
+        _find_phrases(window), "digest binary, phrase long, run long, times long")
+    repeated = runs.groupBy("phrase").agg(F.sum("times").alias("n")).where("n > 1").select("phrase")
     of_text = runs.join(repeated, "phrase").groupBy("digest").agg(F.collect_list("run").alias("runs"))
-    windows = (texts.join(of_text, "digest").select("digest", "runs", "text")
+    windows = (texts.join(of_text, "digest").select("digest", "runs", "copies", "text")
                .mapInArrow(_list_windows(window), "phrase long, digest binary, start long, windows binary"))
     marks = (windows.repartition("phrase").sortWithinPartitions("phrase")
              .mapInArrow(_mark_shared, "digest binary, place long")
