@@ -22,6 +22,7 @@ each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -83,6 +84,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         from tokenizers import Tokenizer
 
         tokens = WordTokens(Tokenizer.from_str(shared.value))
