@@ -16,8 +16,8 @@ Within the texts of one key, all are compared with the densest, the one whose
 keys are shared by most texts; around an original with many edited copies that
 is the original. Texts of one key that are still apart after this are compared
 with each other if they are up to ``SMALL_GROUP``; in larger groups each is
-compared with ``DRAWN`` texts drawn at random per key, and again for as long as
-this finds links.
+compared with ``DRAWN`` texts drawn at random per key, so with up to 48, and
+again for as long as this links more than one text in a thousand.
 
 A pair at the threshold of 0.8 shares a key with a chance of 0.41 for each of
 the 24 functions, so 3 in a million such pairs share none.
@@ -48,7 +48,7 @@ SKETCHES = 24
 PICKS = 4
 THRESHOLD = 0.8
 SMALL_GROUP = 32
-DRAWN = 8
+DRAWN = 2
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mixed(np.arange(101, SKETCHES + 101, dtype=np.uint64))
 _ORDER = mixed(np.arange(201, PICKS + 201, dtype=np.uint64)) | np.uint64(1)
@@ -161,17 +161,23 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     near = F.least("n", "bn") >= threshold * F.greatest("n", "bn")
     pairs = (live.join(centre, "k").where(F.col("row") != F.col("b")).where(near)
              .select(F.col("row").alias("a"), "b").distinct())
-    phrases = sketches.select("row", "phrases")
+    # Only texts that share a key are compared. Their number grows with the
+    # corpus, so the plan doesn't count on broadcasting them when it is small.
+    phrases = written(sketches.select("row", "phrases").join(live.select("row").distinct().hint("merge"), "row", "left_semi"),
+                      "near-duplicates")
+    texts = rows.count()
     edges = written(_verified(pairs, phrases, threshold), "near-duplicates")
     classes = components(edges)
 
     turn = 1
     while True:
         more = written(_verified(_apart(live, classes, threshold, turn), phrases, threshold), "near-duplicates")
-        if more.isEmpty():
+        found = more.count()
+        if found:
+            edges = edges.union(more)
+            classes = components(edges)
+        if found * 1000 <= texts:
             break
-        edges = edges.union(more)
-        classes = components(edges)
         turn += 1
     classed = (rows.join(classes, F.col("head") == F.col("node"), "left")
                .select("row", "key", F.coalesce("smallest", "head").alias("class")))
@@ -193,9 +199,11 @@ def _apart(live: DataFrame, classes: DataFrame, threshold: float, turn: int) ->
               .where("low <> high").select("k", "size", "drawn"))
     rows = written(classed.join(groups, "k"), "near-duplicates")
     near = F.least("n", "bn") >= threshold * F.greatest("n", "bn")
-    large = rows.where(F.col("size") > SMALL_GROUP).withColumn("drawn", F.explode("drawn")).select(
+    others = F.filter("drawn", lambda d: (d["class"] != F.col("class"))
+                      & (F.least(d["n"], F.col("n")) >= threshold * F.greatest(d["n"], F.col("n"))))
+    large = rows.where(F.col("size") > SMALL_GROUP).withColumn("drawn", F.explode(others)).select(
         F.col("row").alias("a"), "n", "class", F.col("drawn.row").alias("b"), F.col("drawn.n").alias("bn"),
-        F.col("drawn.class").alias("other")).where(F.col("class") != F.col("other"))
+        F.col("drawn.class").alias("other"))
     if turn == 1:
         small = rows.where(F.col("size") <= SMALL_GROUP)
         other = small.select("k", F.col("row").alias("b"), F.col("n").alias("bn"), F.col("class").alias("other"))

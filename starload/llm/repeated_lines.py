@@ -94,7 +94,8 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
         return F.array_join(F.transform(stay, lambda j: F.get(own, j)), "\n")
 
     total = F.size(F.filter(split, lambda x: x.rlike(WORD)))
-    return (rows.join(gone, F.col("__row") == F.col("row"), "left")
+    # The lines to cut grow with the corpus; the plan is the same at every size.
+    return (rows.join(gone.hint("merge"), F.col("__row") == F.col("row"), "left")
             .withColumns({"__n_lines": F.when(F.col(text).isNull(), 0).otherwise(total).cast("long"),
                           "__n_removed": F.coalesce(F.size("gone"), F.lit(0)).cast("long"),
                           text: F.when(F.col("gone").isNull(), F.col(text)).otherwise(let(split, kept))})
