@@ -12,12 +12,14 @@ still holds more than one file of a feed.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
 from pyspark.sql import SparkSession
 
 from starload.session import configure
+from starload.sources.deliveries import FIRST_RUN_DATE, LAST_RUN_DATE
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--data", required=True, help="folder with the feed tables")
         p.add_argument("--root", required=True, help="warehouse folder")
+        p.add_argument("--first", type=dt.date.fromisoformat, default=FIRST_RUN_DATE, help="date of the first run ever")
         if name == "run":
             p.add_argument("--date", required=True, help="run date, yyyy-MM-dd")
         else:
@@ -52,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from starload.plans.daily import DailyLoad
 
-    load = DailyLoad(spark, args.data, args.root)
+    last = (args.date if args.command == "run" else args.until) or str(LAST_RUN_DATE)
+    load = DailyLoad(spark, args.data, args.root, first=args.first, last=dt.date.fromisoformat(last))
     results = [load.run_date(args.date)] if args.command == "run" else load.replay(upto=args.until)
     for res in results:
         for row in res.report:

@@ -14,7 +14,6 @@ PRICE_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 # Transaction date text: exactly yyyy-MM-dd, nothing around it; year 0000 is no calendar year.
 ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Delivery time written in a file name: 14 digits, day first.
-DELIVERY_TS_FORMAT = "ddMMyyyyHHmmss"
 # The open end of a type-2 validity range.
 OPEN_END_DATE = "9999-12-31"
 
@@ -67,10 +66,9 @@ def delivery_ts_from_name(c: str | Column, prefix: str | None = None) -> Column:
         digits = F.regexp_extract(name, r"_([0-9]{14})\.csv$", 1)
     else:
         digits = F.regexp_extract(name, r"\Q" + prefix + r"\E_([0-9]{14})\.csv", 1)
-    parsed = F.try_to_timestamp(digits, F.lit(DELIVERY_TS_FORMAT))
-    # The parse happens in the session zone and the cast back to a wall-clock
-    # time uses the same zone, so the digits come back unchanged.
-    return F.when(digits != "", parsed.cast("timestamp_ntz"))
+    # DDMMYYYYHHMMSS as ISO text, so no session time zone takes part.
+    iso = F.regexp_replace(digits, r"^(..)(..)(....)(..)(..)(..)$", "$3-$2-$1T$4:$5:$6")
+    return F.when(digits != "", iso.try_cast("timestamp_ntz"))
 
 
 def utc_instant(wall_clock: Column) -> Column:
@@ -92,14 +90,14 @@ def run_timestamp(run_date: Column, hour: int = 6) -> Column:
 def amount(quantity: str | Column, unit_price: str | Column) -> Column:
     """Quantity times unit price as DECIMAL(10,2); NULL when either is NULL.
 
-    The product is exact in DECIMAL(21,4) before it is stored with two places.
+    The product is exact in DECIMAL(21,2) before it is stored with two places.
     A product too large for DECIMAL(10,2) is NULL as well, so one bad line
     fails the amount checks of the gate instead of aborting the whole load.
     """
     price = col_(unit_price)
     return F.when(
         price.isNotNull(),
-        (col_(quantity).cast("decimal(10,2)") * price).try_cast("decimal(10,2)"),
+        (col_(quantity).cast("decimal(10,0)") * price).try_cast("decimal(10,2)"),
     )
 
 

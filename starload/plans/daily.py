@@ -26,7 +26,7 @@ from starload.operators.dimensions import (
 from starload.operators.keys import next_keys
 from starload.operators.rows import latest_per_key, merge_upsert, new_key_rows, split_null_keys
 from starload.plans.asof import AsOf, bronze_gate_passes
-from starload.sources.deliveries import Schedule, daily_schedule, lines_loaded
+from starload.sources.deliveries import FIRST_RUN_DATE, LAST_RUN_DATE, Schedule, daily_schedule, lines_loaded
 from starload.sources.feeds import BRONZE_SCHEMAS, FEEDS, Feed, typed
 from starload.sources.warehouse import Warehouse, run_key
 
@@ -70,12 +70,15 @@ def ingest_feed(target: DataFrame, delivery: DataFrame, feed: Feed, run_ts: dt.d
 
 
 class DailyLoad:
-    """Runs the daily load against a warehouse folder, for deliveries in ``data_dir``."""
+    """Runs the daily load against a warehouse folder, for deliveries in
+    ``data_dir``. ``first`` and ``last`` are the dates of the first and last
+    daily run; any other plan of runs can be given as ``schedule``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str, schedule: Schedule | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, schedule: Schedule | None = None,
+                 first: dt.date = FIRST_RUN_DATE, last: dt.date = LAST_RUN_DATE):
         self.spark = spark
         self.data_dir = data_dir
-        self.schedule = schedule or daily_schedule(spark, data_dir)
+        self.schedule = schedule or daily_schedule(spark, data_dir, first, last)
         self.wh = Warehouse(spark, root, SCHEMAS)
         self.reports: list[dict] = []
 

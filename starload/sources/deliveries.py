@@ -190,8 +190,11 @@ def lines_loaded(spark: SparkSession, data_dir: str, feed: Feed, schedule: Sched
     if only_ts is not None:
         # One run reads only its own delivery: a filter the Parquet scan pushes down.
         names = schedule.files_for(feed.name, only_ts)
-        lines = lines.where(F.col("source_file").isin(names))
-        loads = loads.where(F.col("run_ts") == F.lit(only_ts))
+        run_date = only_ts.astimezone(dt.timezone.utc).date()
+        return (lines.where(F.col("source_file").isin(names))
+                .withColumns({"run_ts": F.lit(only_ts).cast("timestamp"), "run_date": F.lit(run_date)}))
     if upto_ts is not None:
         loads = loads.where(F.col("run_ts") <= F.lit(upto_ts))
-    return lines.join(loads, "source_file")
+    # The schedule's files are a list the driver holds already, one row per
+    # delivery; unhinted, Spark would take it for large and shuffle the lines.
+    return lines.join(F.broadcast(loads), "source_file")

@@ -103,13 +103,5 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{feed.raw_source}.parquet")
 
 
-def spread(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """For map-only jobs: a table stored as a few large row groups scans as
-    fewer splits than the cluster has cores; spread it round-robin so the
-    per-line work runs in parallel. Many-file tables are left as they are."""
-    cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
-
-
 def with_delivery_ts(lines: DataFrame, name_col: str = "source_file") -> DataFrame:
     return lines.withColumn("delivery_ts", delivery_ts_from_name(F.col(name_col)))

@@ -53,8 +53,8 @@ class Commit:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
-    When the session sets none (a local session), a fresh folder is made and
-    registered as the session's checkpoint folder.
+    When a local session sets none, a fresh folder is made and registered; on a
+    cluster that is an error, since executors don't share local folders.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -63,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     import tempfile
 
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))

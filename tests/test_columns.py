@@ -54,3 +54,18 @@ def test_amount_is_exact_and_null_safe(spark):
     got = [r.a for r in df.select(amount("q", "p").alias("a")).collect()]
     assert got == [Decimal("7.50"), None, None, Decimal("-4.00"), None]
     assert dict(df.select(amount("q", "p").alias("a")).dtypes)["a"] == "decimal(10,2)"
+
+
+def test_large_quantities_and_delivery_times_in_another_zone(spark):
+    from pyspark.sql import functions as F
+
+    from starload.functions.columns import amount, delivery_ts_from_name
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select 200000000 q, cast(0.01 as decimal(10,2)) p, 'sales_10032024023000.csv' f").select(
+            amount("q", "p").cast("string"), delivery_ts_from_name(F.col("f")).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2000000.00", "2024-03-10 02:30:00")
