@@ -2,11 +2,12 @@
 
     python -m starload run --data /data/feeds --root /warehouse --date 2024-03-01
     python -m starload replay --data /data/feeds --root /warehouse
+    python -m starload land --landing s3://bucket/branch/sftp-landing/ --root /warehouse --date 2024-03-01
     python -m starload retention --zone s3://bucket/branch/sftp-landing/ --zone s3://bucket/branch/bronze/
 
-``run`` and ``replay`` print the gate report rows and exit with status 1 when
-a gate stopped the last run; ``retention`` exits with status 1 when a zone
-still holds more than one file of a feed.
+``run``, ``replay`` and ``land`` print the gate report rows and exit with status 1 when
+a gate stopped the last run; ``land`` and ``retention`` exit with status 1 when
+a zone still holds more than one file of a feed.
 """
 
 from __future__ import annotations
@@ -34,13 +35,19 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--date", required=True, help="run date, yyyy-MM-dd")
         else:
             p.add_argument("--until", help="last run date to replay, yyyy-MM-dd")
+    p = sub.add_parser("land")
+    p.add_argument("--landing", required=True, help="folder of CSV deliveries")
+    p.add_argument("--root", required=True, help="warehouse folder")
+    p.add_argument("--date", required=True, help="run date, yyyy-MM-dd")
+    p.add_argument("--zone", action="append", default=[], help="other folder to apply retention to (repeatable)")
     r = sub.add_parser("retention")
     r.add_argument("--zone", action="append", required=True, help="zone folder URI (repeatable)")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"starload-{args.command}")).getOrCreate()
+    from starload.operators.retention import RetentionFailed
+
     if args.command == "retention":
-        from starload.operators.retention import RetentionFailed
         from starload.plans.retention_jobs import run_retention
 
         zones = spark.createDataFrame([(z,) for z in args.zone], "zone string")
@@ -53,11 +60,18 @@ def main(argv: list[str] | None = None) -> int:
             print(json.dumps(row.asDict()))
         return 0
 
-    from starload.plans.daily import DailyLoad
+    from starload.plans.daily import DailyLoad, LandingLoad
 
-    last = (args.date if args.command == "run" else args.until) or str(LAST_RUN_DATE)
-    load = DailyLoad(spark, args.data, args.root, first=args.first, last=dt.date.fromisoformat(last))
-    results = [load.run_date(args.date)] if args.command == "run" else load.replay(upto=args.until)
+    if args.command == "land":
+        try:
+            results = [LandingLoad(spark, args.landing, args.root, tuple(args.zone)).run_date(args.date)]
+        except RetentionFailed as exc:
+            print(exc, file=sys.stderr)
+            return 1
+    else:
+        last = (args.date if args.command == "run" else args.until) or str(LAST_RUN_DATE)
+        load = DailyLoad(spark, args.data, args.root, first=args.first, last=dt.date.fromisoformat(last))
+        results = [load.run_date(args.date)] if args.command == "run" else load.replay(upto=args.until)
     for res in results:
         for row in res.report:
             print(json.dumps({"run_date": str(res.run_date), **row}))

@@ -13,7 +13,7 @@ A predicate that evaluates to NULL is no violation; the checks spell out
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -186,8 +186,9 @@ def bronze_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
     return _stack(rows)
 
 
-def silver_report(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """The silver gate's seventeen rows."""
+def silver_report(silver: Mapping[str, DataFrame],
+                  continuity: Callable[[DataFrame], DataFrame] = check_scd2_continuity) -> DataFrame:
+    """The silver gate's seventeen rows. ``continuity`` is the check of customer versions to use."""
     rows = []
     for t, (sk, _) in DIM_KEYS.items():
         rows.append(_count_row("key_not_null", t, silver[t], F.col(sk).isNull()))
@@ -197,7 +198,7 @@ def silver_report(silver: Mapping[str, DataFrame]) -> DataFrame:
         rows.append(_row("unique_sk", t, check_unique(silver[t], sk)))
     dim = silver["dim_customer"]
     rows.append(_row("single_active", "dim_customer", check_single_active(dim)))
-    rows.append(_row("scd2_continuity", "dim_customer", check_scd2_continuity(dim)))
+    rows.append(_row("scd2_continuity", "dim_customer", continuity(dim)))
     rows.append(_row("expired_has_active", "dim_customer", check_expired_has_active(dim)))
     fact = silver["fact_sales"]
     rows.append(_row("amount_matches", "fact_sales", check_amount_matches(fact, silver["dim_product"])))

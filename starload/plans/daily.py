@@ -4,13 +4,15 @@ publish, gold gate; stopping at the first failed gate.
 Each stage reads the committed state of earlier runs from a :class:`Warehouse`,
 writes its tables to new folders and commits them together. A failed gate
 ends the run but keeps what was written; Gold becomes visible only when its
-own gate passes. Rerunning a run recomputes it from earlier commits, so a run
+own gate passes. :class:`LandingLoad` does the same for CSV deliveries in a
+landing folder, after file retention. Rerunning a run recomputes it from earlier commits, so a run
 that stopped part-way, or finished, can simply be started again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,9 @@ from starload.operators.dimensions import (
 from starload.operators.keys import next_keys
 from starload.operators.rows import latest_per_key, merge_upsert, new_key_rows, split_null_keys
 from starload.plans.asof import AsOf, bronze_gate_passes
-from starload.sources.deliveries import FIRST_RUN_DATE, LAST_RUN_DATE, Schedule, daily_schedule, lines_loaded
+from starload.plans.retention_jobs import run_retention
+from starload.sources.csv_scan import read_deliveries
+from starload.sources.deliveries import FIRST_RUN_DATE, LAST_RUN_DATE, RUN_HOUR_UTC, Schedule, daily_schedule, lines_loaded
 from starload.sources.feeds import BRONZE_SCHEMAS, FEEDS, Feed, typed
 from starload.sources.warehouse import Warehouse, run_key
 
@@ -72,25 +76,35 @@ def ingest_feed(target: DataFrame, delivery: DataFrame, feed: Feed, run_ts: dt.d
 class DailyLoad:
     """Runs the daily load against a warehouse folder, for deliveries in
     ``data_dir``. ``first`` and ``last`` are the dates of the first and last
-    daily run; any other plan of runs can be given as ``schedule``."""
+    daily run; any other plan of runs can be given as ``schedule``.
+
+    ``continuity`` is the silver gate's check of customer versions. The default
+    compares every expired version with the active one, so a customer who moved
+    twice fails it; ``quality.check_scd2_continuity_next`` compares neighbours.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str, schedule: Schedule | None = None,
-                 first: dt.date = FIRST_RUN_DATE, last: dt.date = LAST_RUN_DATE):
+                 first: dt.date = FIRST_RUN_DATE, last: dt.date = LAST_RUN_DATE,
+                 continuity: Callable[[DataFrame], DataFrame] = quality.check_scd2_continuity):
         self.spark = spark
         self.data_dir = data_dir
         self.schedule = schedule or daily_schedule(spark, data_dir, first, last)
         self.wh = Warehouse(spark, root, SCHEMAS)
-        self.reports: list[dict] = []
+        self.continuity = continuity
+        self.reports: list[RunResult] = []
 
     # ------------------------------------------------------------ stages
 
+    def delivery(self, feed: Feed, run_ts: dt.datetime) -> DataFrame:
+        """The lines of ``feed`` that the run loads."""
+        return lines_loaded(self.spark, self.data_dir, feed, self.schedule, only_ts=run_ts)
+
     def bronze_ingest(self, run_ts: dt.datetime) -> None:
         rkey = run_key(run_ts)
         tables = {}
         for feed in FEEDS:
             target = self.wh.read("bronze", feed.table, before=rkey)
-            delivery = lines_loaded(self.spark, self.data_dir, feed, self.schedule, only_ts=run_ts)
-            tables[feed.table] = ingest_feed(target, delivery, feed, run_ts)
+            tables[feed.table] = ingest_feed(target, self.delivery(feed, run_ts), feed, run_ts)
         self.wh.stage("bronze", rkey, tables)
         for feed in FEEDS:
             if not feed.upsert:
@@ -147,7 +161,7 @@ class DailyLoad:
         return self._gate("bronze", quality.bronze_report(self.bronze_tables(run_key(run_ts))), run_ts)
 
     def silver_gate(self, run_ts: dt.datetime) -> list[dict]:
-        return self._gate("silver", quality.silver_report(self.silver_tables(run_key(run_ts))), run_ts)
+        return self._gate("silver", quality.silver_report(self.silver_tables(run_key(run_ts)), self.continuity), run_ts)
 
     def gold_gate(self, run_ts: dt.datetime, run_date: dt.date) -> list[dict]:
         rkey = run_key(run_ts)
@@ -156,22 +170,32 @@ class DailyLoad:
 
     # ------------------------------------------------------------ runs
 
-    def run(self, run_ts: dt.datetime, run_date: dt.date, gates: bool = True, gold: bool = True) -> RunResult:
-        """One run: each layer, then its gate; stops at the first failed gate."""
+    def run(self, run_ts: dt.datetime, run_date: dt.date, gates: bool = True, gold: bool = True,
+            fail: bool = False) -> RunResult:
+        """One run: each layer, then its gate; stops at the first failed gate.
+        With ``fail`` it then raises :class:`~starload.operators.quality.GateFailed`,
+        which names the failed checks; the report is kept either way."""
+        result = self._layers(run_ts, run_date, gates, gold)
+        self.reports.append(result)
+        if fail and result.stopped_at:
+            quality.enforce(result.report, result.stopped_at)
+        return result
+
+    def _layers(self, run_ts: dt.datetime, run_date: dt.date, gates: bool, gold: bool) -> RunResult:
         result = RunResult(run_ts, run_date)
         self.bronze_ingest(run_ts)
         if gates:
             result.report += self.bronze_gate(run_ts)
             if not all(r["passed"] for r in result.report):
                 result.stopped_at = "bronze"
-                return self._done(result)
+                return result
         self.silver_build(run_ts, run_date)
         if gates:
             rows = self.silver_gate(run_ts)
             result.report += rows
             if not all(r["passed"] for r in rows):
                 result.stopped_at = "silver"
-                return self._done(result)
+                return result
         if gold:
             self.gold_stage(run_ts)
             if gates:
@@ -179,12 +203,8 @@ class DailyLoad:
                 result.report += rows
                 if not all(r["passed"] for r in rows):
                     result.stopped_at = "gold"
-                    return self._done(result)
+                    return result
             self.wh.publish("gold", run_key(run_ts))
-        return self._done(result)
-
-    def _done(self, result: RunResult) -> RunResult:
-        self.reports.append(result)
         return result
 
     def run_date(self, run_date: dt.date | str, **kw) -> RunResult:
@@ -258,3 +278,30 @@ class DailyLoad:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class LandingLoad(DailyLoad):
+    """The daily load of CSV deliveries, straight from the folder they land in.
+
+    Retention comes first: in the landing folder and in ``zones`` it archives
+    all but the newest file of each feed. If a folder still holds several, it
+    raises ``RetentionFailed`` and nothing is loaded. The run then loads the
+    file left of each feed; one that an earlier run has loaded changes no keys.
+    """
+
+    def __init__(self, spark: SparkSession, landing: str, root: str, zones: tuple[str, ...] = (),
+                 continuity: Callable[[DataFrame], DataFrame] = quality.check_scd2_continuity):
+        landing = landing.rstrip("/") + "/"
+        super().__init__(spark, landing, root, Schedule(runs=None, loads=None, run_list=[]), continuity=continuity)
+        self.zones = spark.createDataFrame([(z.rstrip("/") + "/",) for z in (landing, *zones)], "zone string")
+
+    def delivery(self, feed: Feed, run_ts: dt.datetime) -> DataFrame:
+        return read_deliveries(self.spark, self.data_dir, feed)
+
+    def run(self, run_ts: dt.datetime, run_date: dt.date, **kw) -> RunResult:
+        run_retention(self.spark, self.zones)
+        return super().run(run_ts, run_date, **kw)
+
+    def run_date(self, run_date: dt.date | str, **kw) -> RunResult:
+        day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
+        return self.run(dt.datetime.combine(day, dt.time(RUN_HOUR_UTC), tzinfo=dt.timezone.utc), day, **kw)

@@ -36,6 +36,15 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _staged_gold(spark: SparkSession, data_dir: str, run_date: str) -> tuple[DailyLoad, AsOf]:
+    """A scratch warehouse with the run's silver committed and its gold staged."""
+    state = _state(spark, data_dir, run_date)
+    load = DailyLoad(spark, data_dir, scratch_dir(spark, "gold_gate"), state.schedule)
+    load.wh.stage("silver", run_key(state.run_ts), {t: (df, "full") for t, df in state.silver().items()})
+    load.gold_stage(state.run_ts)
+    return load, state
+
+
 def check_not_empty(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     bronze = _bronze(_state(spark, data_dir, run_date))
     return _stack([df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -120,13 +129,17 @@ def check_unique_sk(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_
 
 
 def check_counts_match(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
-    silver = _state(spark, data_dir, run_date).silver()
-    return quality.counts_match(silver, silver)
+    """Rows of each silver table and of the gold copy staged from it."""
+    load, state = _staged_gold(spark, data_dir, run_date)
+    rkey = run_key(state.run_ts)
+    return quality.counts_match(load.silver_tables(rkey), load.gold_staged(rkey))
 
 
 def check_active_counts_match(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
-    silver = _state(spark, data_dir, run_date).silver()
-    return quality.active_counts_match(silver, silver).select("silver_active", "gold_active", "passed")
+    """Active customer versions in silver and in the gold copy staged from it."""
+    load, state = _staged_gold(spark, data_dir, run_date)
+    rkey = run_key(state.run_ts)
+    return quality.active_counts_match(load.silver_tables(rkey), load.gold_staged(rkey))
 
 
 def check_txn_date_range(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
@@ -166,14 +179,10 @@ def gold_gate(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -
     """The gold gate's eleven rows over this run's staged (unpublished) gold:
     silver is committed to a scratch warehouse, copied to new gold folders and
     gated; gold is published there only if the gate passes."""
-    state = _state(spark, data_dir, run_date)
-    load = DailyLoad(spark, data_dir, scratch_dir(spark, "gold_gate"), state.schedule)
-    rkey = run_key(state.run_ts)
-    load.wh.stage("silver", rkey, {t: (df, "full") for t, df in state.silver().items()})
-    load.gold_stage(state.run_ts)
+    load, state = _staged_gold(spark, data_dir, run_date)
     rows = load.gold_gate(state.run_ts, state.run_date)
     if all(r["passed"] for r in rows):
-        load.wh.publish("gold", rkey)
+        load.wh.publish("gold", run_key(state.run_ts))
     return _report(spark, rows)
 
 
@@ -181,14 +190,8 @@ def quality_gate_report(spark: SparkSession, data_dir: str, run_date: str = DEFA
                         layer: str = "silver") -> DataFrame:
     """One layer's report rows (check, table_name, violations, passed).
 
-    The rows are returned whether or not a check failed; a load that must
-    stop calls :func:`starload.operators.quality.enforce` on them, which raises
-    naming the failed checks.
+    The report is kept, and returned whether or not a check failed; a load that
+    must stop runs with ``fail=True``, which raises naming the failed checks.
     """
-    state = _state(spark, data_dir, run_date)
-    if layer == "bronze":
-        return quality.bronze_report(_bronze(state))
-    silver = state.silver()
-    if layer == "silver":
-        return quality.silver_report(silver)
-    return quality.gold_report(silver, silver, state.run_date)
+    gate = {"bronze": bronze_gate, "silver": silver_gate, "gold": gold_gate}[layer]
+    return gate(spark, data_dir, run_date)
