@@ -16,8 +16,9 @@ Within the texts of one key, all are compared with the densest, the one whose
 keys are shared by most texts; around an original with many edited copies that
 is the original. Texts of one key that are still apart after this are compared
 with each other if they are up to ``SMALL_GROUP``; in larger groups each is
-compared with ``DRAWN`` texts drawn at random per key, so with up to 48, and
-again for as long as this links more than one text in a thousand.
+compared with about ``DRAWN`` texts drawn at random per key. As long as this
+links any texts, it is done again with ``GROWTH`` times as many, so the work
+grows with what it finds, and groups smaller than the draw are compared whole.
 
 A pair at the threshold of 0.8 shares a key with a chance of 0.41 for each of
 the 24 functions, so 3 in a million such pairs share none.
@@ -48,7 +49,8 @@ SKETCHES = 24
 PICKS = 4
 THRESHOLD = 0.8
 SMALL_GROUP = 32
-DRAWN = 2
+DRAWN = 4
+GROWTH = 4
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mixed(np.arange(101, SKETCHES + 101, dtype=np.uint64))
 _ORDER = mixed(np.arange(201, PICKS + 201, dtype=np.uint64)) | np.uint64(1)
@@ -165,20 +167,15 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     # corpus, so the plan doesn't count on broadcasting them when it is small.
     phrases = written(sketches.select("row", "phrases").join(live.select("row").distinct().hint("merge"), "row", "left_semi"),
                       "near-duplicates")
-    texts = rows.count()
-    edges = written(_verified(pairs, phrases, threshold), "near-duplicates")
-    classes = components(edges)
+    classes = components(written(_verified(pairs, phrases, threshold), "near-duplicates"))
 
-    turn = 1
+    drawn = DRAWN
     while True:
-        more = written(_verified(_apart(live, classes, threshold, turn), phrases, threshold), "near-duplicates")
-        found = more.count()
-        if found:
-            edges = edges.union(more)
-            classes = components(edges)
-        if found * 1000 <= texts:
+        more = written(_verified(_apart(live, classes, threshold, drawn), phrases, threshold), "near-duplicates")
+        if more.isEmpty():
             break
-        turn += 1
+        classes = components(more.union(classes))
+        drawn *= GROWTH
     classed = (rows.join(classes, F.col("head") == F.col("node"), "left")
                .select("row", "key", F.coalesce("smallest", "head").alias("class")))
     names = classed.groupBy("class").agg(F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first"))
@@ -187,28 +184,23 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         (F.col("row") == F.col("first.row")).alias("is_kept"))
 
 
-def _apart(live: DataFrame, classes: DataFrame, threshold: float, turn: int) -> DataFrame:
+def _apart(live: DataFrame, classes: DataFrame, threshold: float, drawn: int) -> DataFrame:
     """Pairs of texts that share a key but no class yet: all of a small group
-    in the first turn, and in large groups each text with some drawn anew each turn."""
+    in the first turn, and in large groups each text with about ``drawn`` others."""
     classed = (live.join(classes, F.col("row") == F.col("node"), "left")
                .select("row", "n", "k", F.coalesce("smallest", "row").alias("class")))
-    drawn = F.array(*[F.max(F.struct(F.xxhash64("row", "k", F.lit(turn * DRAWN + i)).alias("h"), "row", "n", "class"))
-                      for i in range(DRAWN)])
     groups = (classed.groupBy("k").agg(F.count(F.lit(1)).alias("size"), F.min("class").alias("low"),
-                                       F.max("class").alias("high"), drawn.alias("drawn"))
-              .where("low <> high").select("k", "size", "drawn"))
+                                       F.max("class").alias("high"))
+              .where("low <> high").select("k", "size"))
+    if drawn > DRAWN:  # small groups were compared whole in the first turn
+        groups = groups.where(F.col("size") > SMALL_GROUP)
     rows = written(classed.join(groups, "k"), "near-duplicates")
+    whole = F.col("size") <= SMALL_GROUP
+    others = (rows.where(whole | (F.pmod(F.xxhash64("row", "k", F.lit(drawn)), F.col("size")) < drawn))
+              .select("k", F.col("row").alias("b"), F.col("n").alias("bn"), F.col("class").alias("other")))
     near = F.least("n", "bn") >= threshold * F.greatest("n", "bn")
-    others = F.filter("drawn", lambda d: (d["class"] != F.col("class"))
-                      & (F.least(d["n"], F.col("n")) >= threshold * F.greatest(d["n"], F.col("n"))))
-    large = rows.where(F.col("size") > SMALL_GROUP).withColumn("drawn", F.explode(others)).select(
-        F.col("row").alias("a"), "n", "class", F.col("drawn.row").alias("b"), F.col("drawn.n").alias("bn"),
-        F.col("drawn.class").alias("other"))
-    if turn == 1:
-        small = rows.where(F.col("size") <= SMALL_GROUP)
-        other = small.select("k", F.col("row").alias("b"), F.col("n").alias("bn"), F.col("class").alias("other"))
-        large = large.union(small.join(other, "k").where("class < other").select("row", "n", "class", "b", "bn", "other"))
-    return large.where(near).select("a", "b").distinct()
+    return (rows.join(others, "k").where(F.col("class") != F.col("other")).where(near)
+            .where(~whole | (F.col("row") < F.col("b"))).select(F.col("row").alias("a"), "b").distinct())
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
