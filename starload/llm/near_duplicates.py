@@ -16,10 +16,9 @@ Within the texts of one key, all are compared with the densest, the one whose
 keys are shared by most texts; around an original with many edited copies that
 is the original. Texts of one key that are still apart after this are compared
 with each other if they are up to ``SMALL_GROUP``; in larger groups each is
-compared with about ``DRAWN`` texts drawn at random per key, so with up to 96.
-Where this links texts, others are drawn for their keys, until a turn links
-none, so the work grows with what it finds. Of these pairs only those with
-``SHARED_KEYS`` keys in common are aligned.
+compared with about ``DRAWN`` texts drawn at random per key, and with others
+drawn anew until a turn links none. A text of a large group that is like very
+few others there, and not like the densest, can still be missed.
 
 A pair at the threshold of 0.8 shares a key with a chance of 0.41 for each of
 the 24 functions, so 3 in a million such pairs share none.
@@ -51,7 +50,6 @@ PICKS = 4
 THRESHOLD = 0.8
 SMALL_GROUP = 32
 DRAWN = 4
-SHARED_KEYS = 3
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mixed(np.arange(101, SKETCHES + 101, dtype=np.uint64))
 _ORDER = mixed(np.arange(201, PICKS + 201, dtype=np.uint64)) | np.uint64(1)
@@ -172,14 +170,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     turn = 1
     while True:
-        pairs = _apart(live, classes, texts.select("row", "keys"), threshold, turn)
-        more = written(_verified(pairs, phrases, threshold), "near-duplicates")
+        more = written(_verified(_apart(live, classes, threshold, turn), phrases, threshold), "near-duplicates")
         if more.isEmpty():
             break
         classes = components(more.union(classes))
-        linked = more.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-        again = live.join(linked, "row", "left_semi").select("k").distinct()
-        live = written(live.join(again, "k", "left_semi"), "near-duplicates")
         turn += 1
     classed = (rows.join(classes, F.col("head") == F.col("node"), "left")
                .select("row", "key", F.coalesce("smallest", "head").alias("class")))
@@ -189,7 +183,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         (F.col("row") == F.col("first.row")).alias("is_kept"))
 
 
-def _apart(live: DataFrame, classes: DataFrame, keys: DataFrame, threshold: float, turn: int) -> DataFrame:
+def _apart(live: DataFrame, classes: DataFrame, threshold: float, turn: int) -> DataFrame:
     """Pairs of texts that share a key but no class yet: all of a small group
     in the first turn, and in large groups each text with some drawn anew each turn."""
     classed = (live.join(classes, F.col("row") == F.col("node"), "left")
@@ -206,9 +200,7 @@ def _apart(live: DataFrame, classes: DataFrame, keys: DataFrame, threshold: floa
 
     large = rows.where(F.col("size") > SMALL_GROUP)
     drawn = large.where(F.pmod(F.xxhash64("row", "k", F.lit(turn)), F.col("size")) < DRAWN)
-    pairs = (paired(large, drawn).join(keys.select(F.col("row").alias("a"), F.col("keys").alias("ka")), "a")
-             .join(keys.select(F.col("row").alias("b"), F.col("keys").alias("kb")), "b")
-             .where(F.size(F.array_intersect("ka", "kb")) >= SHARED_KEYS).select("a", "b"))
+    pairs = paired(large, drawn)
     if turn > 1:
         return pairs
     small = rows.where(F.col("size") <= SMALL_GROUP)
