@@ -3,9 +3,9 @@
 Each tree gives every vector a string of ``DEPTH`` bits, the sides of random
 hyperplanes it lies on, and keeps the strings sorted. A query descends in all
 trees to the strings that share its longest prefix, then ascends in all trees
-together, one bit at a time, until the strings that share the prefix are
-enough: ``reach`` times the number of vectors, counted over all trees. All of
-them are compared exactly. No bucket size or prefix length is fixed beforehand:
+together, one bit at a time, until the vectors whose strings share the prefix
+in any tree are enough: ``reach`` times the number of vectors, each counted
+once. All of them are compared exactly. No bucket size or prefix length is fixed beforehand:
 queries in dense places stop deep, others ascend, at the worst to the root.
 
 Vectors are searched by inner product, so they get one more component that
@@ -14,8 +14,9 @@ makes all equally long; the order of inner products is then that of angles.
 The table is dealt into blocks of about ``BLOCK`` vectors with a forest each,
 and the queries into blocks of their own; every query visits every forest, and
 its best of all forests are merged. ``reach`` sets recall against work. The
-default suits vectors without any structure, for which a forest can leave out
-half of all vectors at a recall above 0.9; for clustered ones, less is enough.
+default suits vectors without any structure, for which a forest must compare
+about half of all vectors or more for a recall above 0.9; for clustered ones,
+less is enough.
 
 Defined results: null vectors, zero vectors, those holding null or non-finite
 components, and those not of the most common length take no part; ties go to
@@ -24,6 +25,8 @@ the smaller id; repeated ids are all candidates, but never of a query with that
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -62,8 +65,8 @@ class Forest:
         bits = (vectors @ self.planes > 0).reshape(len(vectors), TREES, DEPTH)
         return np.ascontiguousarray(np.packbits(bits, axis=2).view(">u4")[:, :, 0].T.astype(np.int64))
 
-    def ranges(self, queries: np.ndarray, enough: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per tree and query the range of strings reached by the ascent."""
+    def reached(self, queries: np.ndarray, enough: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query's number and a mask of the vectors reached by its ascent."""
         codes = self.strings(np.column_stack([queries, np.zeros(len(queries))]))
         low, high = np.zeros_like(codes), np.zeros_like(codes)
         climbing = np.arange(len(queries))
@@ -72,18 +75,24 @@ class Forest:
             for t in range(TREES):
                 low[t, climbing] = np.searchsorted(self.codes[t], begin[t])
                 high[t, climbing] = np.searchsorted(self.codes[t], begin[t] + (1 << up))
-            climbing = climbing[(high - low)[:, climbing].sum(axis=0) < enough]
-            if not len(climbing):
+            left = []
+            for q, strings in zip(climbing.tolist(), (high - low)[:, climbing].sum(axis=0).tolist()):
+                if strings >= enough or up == DEPTH:  # fewer strings can't be enough vectors
+                    seen = np.zeros(len(self.vectors), bool)
+                    for t in range(TREES):
+                        seen[self.order[t, low[t, q]:high[t, q]]] = True
+                    if up == DEPTH or np.count_nonzero(seen) >= enough:
+                        yield q, seen
+                        continue
+                left.append(q)
+            climbing = np.array(left, int)
+            if not left:
                 break
-        return low, high
 
     def nearest(self, ids: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, reach: float):
         """Up to ``k`` (query id, id, inner product) of each query."""
-        low, high = self.ranges(queries, max(int(reach * len(ids)), k * TREES))
-        for q, (own, query) in enumerate(zip(query_ids.tolist(), queries)):
-            seen = np.zeros(len(ids), bool)
-            for t in range(TREES):
-                seen[self.order[t, low[t, q]:high[t, q]]] = True
+        for q, seen in self.reached(queries, min(len(ids), max(int(reach * len(ids)), k * TREES))):
+            own, query = query_ids[q], queries[q]
             found = np.flatnonzero(seen & (ids != own))
             scores = self.vectors[found] @ query
             if len(found) > k:  # keep ties for the exact sum, which is the same for equal vectors

@@ -46,3 +46,16 @@ def test_neighbours_recall(spark):
         scores[q] = -np.inf
         hits += len(set(np.argsort(-scores)[:5].tolist()) & {r.vec_id for r in got if r.query_id == q})
     assert hits >= 0.9 * 150 and all(r.vec_id < 600 for r in got)
+
+
+def test_neighbours_recall_without_structure():
+    for n in (3000, 5000, 10_000):
+        x = np.random.default_rng(n).standard_normal((n, 64))
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        ids, asked = np.arange(n), np.arange(0, n, n // 100)
+        hits = 0
+        for own, found, _ in neighbours.Forest(x, 1.0).nearest(ids, asked, x[asked], 20, neighbours.REACH):
+            scores = x @ x[own[0]]
+            scores[own[0]] = -np.inf
+            hits += len(np.intersect1d(np.argsort(-scores)[:20], found))
+        assert hits >= 0.9 * 20 * len(asked)
