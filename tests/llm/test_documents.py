@@ -73,6 +73,24 @@ def test_near_duplicates(docs):
     assert near_duplicates.without_near_duplicates(docs).count() == sum(r.is_kept for r in got)
 
 
+def test_near_duplicates_within_a_large_family(spark):
+    """Invented texts: one text with six words changed. Only those changed in
+    the same six places are alike, and all they share is shared by many."""
+    rng = np.random.default_rng(7)
+    base = [f"w{i}" for i in range(300)]
+    made, places = [], []
+    for i in range(300):
+        changed = tuple(sorted((5 * rng.choice(np.arange(1, 59), 6, replace=False) + 2).tolist()))
+        for j in (i, i + 300):
+            made.append((j, " ".join(f"x{j}" if k in changed else w for k, w in enumerate(base))))
+            places.append(changed)
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    first = {}
+    for (j, _), changed in zip(made, places):
+        first[changed] = min(j, first.get(changed, j))
+    assert {r.doc_id: r.class_id for r in got} == {j: first[changed] for (j, _), changed in zip(made, places)}
+
+
 def test_lines(docs):
     got = {r.doc_id: r for r in repeated_lines.without_repeated_lines(docs).collect()}
     first = got[37]
