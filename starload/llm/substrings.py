@@ -4,20 +4,18 @@ A window is ``window`` consecutive words of one text. Every word covered by a
 window whose words also start anywhere else, in the same text or another, is
 removed. Windows are judged on the input, not on what is left.
 
-Method: suffix trees partitioned by prefixes, cut at the depth of a window.
+Method: hashes of whole windows, compared within groups of one phrase.
 
 1. Equal texts count as one text with a number of copies.
-2. Each window hands its suffixes to the group of one phrase in it, the phrase
-   of ``PHRASE`` words with the smallest hash. Equal windows name the same
-   phrase, and neighbouring windows mostly share one. Suffixes thereby meet by
-   the phrase they begin with, once words before it are set aside. Phrases
-   that occur once can't lie in a repeat, so their windows end here.
+2. Each window belongs to the group of one phrase in it, the phrase of
+   ``PHRASE`` words with the smallest hash. Equal windows name the same phrase,
+   and neighbouring windows mostly share one. Phrases that occur once can't lie
+   in a repeat, so their windows end here.
 3. Only windows of repeated phrases are shuffled, as runs, by phrase. Within a
-   group their sequences are sorted; neighbours that agree over the whole
-   window are below one internal node of that depth or deeper, and all
-   such windows are marked. Of a group only its distinct windows are held in
-   memory, so a passage that a third of all texts share needs no more room
-   than one that two share.
+   group their hashes are sorted, and those that occur twice are marked. All
+   distinct windows of a group are held in memory by one task; for a passage
+   that many texts share, these grow with the texts, as the windows across its
+   ends differ.
 4. The marks go back to their text, which is cut once.
 
 Defined results: a null text has no words; texts shorter than a window keep
