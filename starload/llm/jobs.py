@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    archives, mixing, near_duplicates, neighbours, packing, quality, repeated_lines, sharding, substrings, url_filter,
+    archives, mixing, near_duplicates, neighbours, packing, quality, repeated_lines, sentence_pieces, sharding, substrings,
+    url_filter,
 )
 from starload.llm.tables import read_table
 
@@ -84,6 +85,21 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.packed(read_table(spark, data_dir, "documents"), word_tokenizer())
 
 
+def piece_model() -> bytes:
+    """The SentencePiece model of the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def documents_as_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and the text that these give back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ids = sentence_pieces.encoded(docs, piece_model()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return sentence_pieces.decoded(ids, piece_model()).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
