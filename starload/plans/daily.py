@@ -29,7 +29,7 @@ from starload.operators.keys import next_keys
 from starload.operators.rows import latest_per_key, merge_upsert, new_key_rows, split_null_keys
 from starload.plans.asof import AsOf, bronze_gate_passes
 from starload.plans.retention_jobs import run_retention
-from starload.sources.csv_scan import read_deliveries
+from starload.sources.csv_scan import delivery_names, read_deliveries
 from starload.sources.deliveries import FIRST_RUN_DATE, LAST_RUN_DATE, RUN_HOUR_UTC, Schedule, daily_schedule, lines_loaded
 from starload.sources.feeds import BRONZE_SCHEMAS, FEEDS, Feed, typed
 from starload.sources.warehouse import Warehouse, run_key
@@ -51,6 +51,7 @@ class RunResult:
     run_date: dt.date
     report: list = field(default_factory=list)   # collected gate rows: layer, check, table_name, violations, passed
     stopped_at: str | None = None                # layer whose gate failed, if any
+    tasks: list = field(default_factory=list)    # of a landing load: (task, outcome, failed checks)
 
     @property
     def succeeded(self) -> bool:
@@ -106,9 +107,6 @@ class DailyLoad:
             target = self.wh.read("bronze", feed.table, before=rkey)
             tables[feed.table] = ingest_feed(target, self.delivery(feed, run_ts), feed, run_ts)
         self.wh.stage("bronze", rkey, tables)
-        for feed in FEEDS:
-            if not feed.upsert:
-                self.wh.compact("bronze", feed.table, rkey)
 
     def bronze_tables(self, rkey: str) -> dict[str, DataFrame]:
         return {t: self.wh.read("bronze", t, upto=rkey) for t in BRONZE_TABLES}
@@ -280,13 +278,21 @@ class DailyLoad:
         return out
 
 
+LANDING_TASKS = ("retention", "bronze", "bronze_gate", "silver", "silver_gate", "gold", "gold_gate")
+
+
 class LandingLoad(DailyLoad):
     """The daily load of CSV deliveries, straight from the folder they land in.
 
     Retention comes first: in the landing folder and in ``zones`` it archives
     all but the newest file of each feed. If a folder still holds several, it
     raises ``RetentionFailed`` and nothing is loaded. The run then loads the
-    file left of each feed; one that an earlier run has loaded changes no keys.
+    file left of each feed, unless an earlier run has loaded it: bronze commits
+    the names of its files together with their rows. A feed without a new file
+    loads nothing, and its table stays as it is.
+
+    A failed task ends its run, and the next run goes on from what was written.
+    How each task ended is kept in the warehouse (:meth:`task_log`).
     """
 
     def __init__(self, spark: SparkSession, landing: str, root: str, zones: tuple[str, ...] = (),
@@ -295,13 +301,58 @@ class LandingLoad(DailyLoad):
         super().__init__(spark, landing, root, Schedule(runs=None, loads=None, run_list=[]), continuity=continuity)
         self.zones = spark.createDataFrame([(z.rstrip("/") + "/",) for z in (landing, *zones)], "zone string")
 
-    def delivery(self, feed: Feed, run_ts: dt.datetime) -> DataFrame:
-        return read_deliveries(self.spark, self.data_dir, feed)
-
-    def run(self, run_ts: dt.datetime, run_date: dt.date, **kw) -> RunResult:
-        run_retention(self.spark, self.zones)
-        return super().run(run_ts, run_date, **kw)
+    def bronze_ingest(self, run_ts: dt.datetime) -> None:
+        rkey = run_key(run_ts)
+        loaded = self.wh.loaded_files(before=rkey)
+        new = {feed: [n for n in delivery_names(self.data_dir, feed) if n not in loaded] for feed in FEEDS}
+        tables = {feed.table: ingest_feed(self.wh.read("bronze", feed.table, before=rkey),
+                                          read_deliveries(self.spark, self.data_dir, feed, names=names), feed, run_ts)
+                  for feed, names in new.items() if names}
+        if tables:
+            written = self.wh.write_folders("bronze", rkey, tables)
+            self.wh.commit("bronze", rkey, {feed.table: written[feed.table] | {"files": names}
+                                            for feed, names in new.items() if names})
+
+    def run(self, run_ts: dt.datetime, run_date: dt.date, fail: bool = False) -> RunResult:
+        """Every task in order. A task that breaks raises its error; a failed
+        gate does so with ``fail``, else the result tells where the run stopped."""
+        result = RunResult(run_ts, run_date)
+        self.reports.append(result)
+        steps = dict(zip(LANDING_TASKS, (
+            lambda: run_retention(self.spark, self.zones), lambda: self.bronze_ingest(run_ts), lambda: self.bronze_gate(run_ts),
+            lambda: self.silver_build(run_ts, run_date), lambda: self.silver_gate(run_ts),
+            lambda: self.gold_stage(run_ts), lambda: self.gold_gate(run_ts, run_date))))
+        error = None
+        for task, step in steps.items():
+            if error:
+                result.tasks.append((task, "skipped", None))
+                continue
+            layer, gate = task.removesuffix("_gate"), task.endswith("_gate")
+            failed = None
+            try:
+                rows = step()
+                if gate:
+                    result.report += rows
+                    failed = sum(not r["passed"] for r in rows)
+                    quality.enforce(rows, layer)
+            except Exception as raised:  # kept with the run's tasks, then raised
+                raised.add_note(f"task {task} of {run_date}")
+                error = raised
+                result.stopped_at = layer
+            result.tasks.append((task, "failed" if error else "passed", failed))
+        if not error:
+            self.wh.publish("gold", run_key(run_ts))
+        self.wh.keep_tasks(run_key(run_ts), result.tasks)
+        if error and (fail or not isinstance(error, quality.GateFailed)):
+            raise error
+        return result
 
     def run_date(self, run_date: dt.date | str, **kw) -> RunResult:
         day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
         return self.run(dt.datetime.combine(day, dt.time(RUN_HOUR_UTC), tzinfo=dt.timezone.utc), day, **kw)
+
+    def task_log(self) -> DataFrame:
+        """How every task of every run ended: run_date, task, outcome and, for a gate that ran, failed_checks."""
+        rows = [(dt.datetime.strptime(rkey, "%Y%m%dT%H%M%S").date(), *task) for rkey, tasks in self.wh.tasks().items()
+                for task in tasks]
+        return self.spark.createDataFrame(rows, "run_date date, task string, outcome string, failed_checks long")

@@ -6,7 +6,7 @@ The raw tables keep one row per delivered CSV line plus ``source_file``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ SALES = Feed("sales", "sales_transactions_src", "raw_sales", "sales_feed", "Tran
              ("TransactionID", "CustomerID", "ProductID", "StoreID", "Quantity", "TxnDate"), False)
 
 FEEDS: tuple[Feed, ...] = (CUSTOMERS, PRODUCTS, STORES, SALES)
+# The outlet shops deliver the same four feeds, kept in tables of their own.
+OUTLET_FEEDS: tuple[Feed, ...] = tuple(replace(f, raw_source=f"outlet_{f.raw_source}") for f in FEEDS)
 FEEDS_BY_NAME = {f.name: f for f in FEEDS}
 
 INT_COLUMNS = {"CustomerID", "ProductID", "StoreID", "TransactionID", "Quantity"}

@@ -30,12 +30,16 @@ from pyspark.sql import types as T
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("run_key", T.StringType()),
-    T.StructField("kind", T.StringType()),      # 'stage' or 'publish'
+    T.StructField("kind", T.StringType()),      # 'stage', 'publish', 'report' or 'tasks'
     T.StructField("layer", T.StringType()),
     T.StructField("tables", T.StringType()),    # JSON: {table: {"path": ..., "mode": ...}}
 ])
 
 
+#: The run key of tables created empty, before every run.
+SETUP_KEY = "0"
+
+
 def run_key(run_ts: dt.datetime) -> str:
     """Sortable name of a run, from its UTC instant."""
     return run_ts.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -145,6 +149,28 @@ class Warehouse:
         return [(c.run_key, c.layer, c.tables["rows"]) for c in self.commits
                 if c.kind == "report" and (layer is None or c.layer == layer)]
 
+    def keep_tasks(self, rkey: str, tasks: list[tuple[str, str, int | None]]) -> None:
+        """Keep how each task of a run ended: (task, outcome, failed checks)."""
+        self._append_log(Commit(self._next_seq(), rkey, "tasks", "", {"tasks": tasks}))
+
+    def tasks(self) -> dict[str, list[tuple[str, str, int | None]]]:
+        """The tasks of every run by run key; a repeated run counts with its last attempt."""
+        return {c.run_key: [tuple(t) for t in c.tables["tasks"]] for c in self.commits if c.kind == "tasks"}
+
+    def loaded_files(self, before: str) -> set[str]:
+        """Delivery files whose rows runs before ``before`` have committed."""
+        return {name for c in self.commits if c.kind == "stage" and c.run_key < before
+                for entry in c.tables.values() for name in entry.get("files", ())}
+
+    def create_missing(self) -> None:
+        """Create every table that has never been written, empty; all others stay as they are."""
+        written = {(c.layer, t) for c in self.commits if c.kind == "stage" for t in c.tables}
+        for layer, tables in self.schemas.items():
+            missing = {t: (self.spark.createDataFrame([], schema), "full") for t, schema in tables.items()
+                       if (layer, t) not in written}
+            if missing:
+                self.stage(layer, SETUP_KEY, missing)
+
     def publish(self, layer: str, rkey: str) -> None:
         """Make the layer's tables staged at ``rkey`` the published ones."""
         self._append_log(Commit(self._next_seq(), rkey, "publish", layer, {}))
@@ -176,18 +202,6 @@ class Warehouse:
         paths = [e["path"] for _, e in entries[start:]]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def compact(self, layer: str, table: str, rkey: str, max_parts: int = 16) -> bool:
-        """When ``table`` at ``rkey`` is the union of more than ``max_parts``
-        folders, write it once as a whole copy committed under ``rkey``, so
-        later reads list one folder plus the increments after it."""
-        entries = self._entries(layer, table, rkey, None)
-        start = max((i for i, (_, e) in enumerate(entries) if e["mode"] == "full"), default=0)
-        if len(entries) - start <= max_parts:
-            return False
-        whole = self.read(layer, table, upto=rkey)
-        self.commit(layer, rkey, self.write_folders(layer, rkey, {table: (whole, "full")}))
-        return True
-
     def published_key(self, layer: str) -> str | None:
         keys = [c.run_key for c in self.commits if c.kind == "publish" and c.layer == layer]
         return max(keys) if keys else None
@@ -201,13 +215,12 @@ class Warehouse:
     def register(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> None:
         """Expose the current tables by name: a database per layer and a view
         per table over its committed folders (gold: the published copy), so
-        that ``spark.table("silver.dim_customer")`` reads the live state."""
+        that ``spark.table("silver.dim_customer")`` reads the live state. After
+        :meth:`create_missing` that holds for every table, loaded or not."""
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            key = self.published_key(layer) if layer == "gold" else None
+            key = (self.published_key(layer) or SETUP_KEY) if layer == "gold" else None
             for table, schema in self.schemas[layer].items():
-                if layer == "gold" and key is None:
-                    continue
                 entries = self._entries(layer, table, key, None)
                 if not entries:
                     continue

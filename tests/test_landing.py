@@ -8,7 +8,7 @@ import pytest
 
 from starload.operators import quality
 from starload.operators.retention import RetentionFailed
-from starload.plans.daily import LandingLoad
+from starload.plans.daily import SCHEMAS, LandingLoad
 from starload.sources.feeds import FEEDS
 
 FIRST_DAY = {
@@ -65,3 +65,35 @@ def test_a_failed_gate_raises_and_keeps_its_report(spark, tmp_dir):
     (_, layer, report), = load.wh.reports()
     assert layer == "bronze" and len(report) == 9
     assert load.wh.staged_keys("silver") == []
+
+
+def test_each_file_is_loaded_once_and_missing_feeds_load_nothing(spark, tmp_dir):
+    landing = f"{tmp_dir}/sftp-landing"
+    load = LandingLoad(spark, landing, f"{tmp_dir}/warehouse")
+    load.wh.create_missing()
+    sales = [["", "1", "10", "100", "4", "2026-05-01"], *FIRST_DAY["sales"]]  # a row without a key is always added
+    deliver(landing, "04052026", {k: v for k, v in FIRST_DAY.items() if k != "stores"} | {"sales": sales})
+    first, second = load.run_date("2026-05-04"), load.run_date("2026-05-05")
+    assert load.wh.read("bronze", "raw_sales").count() == 2 and load.wh.read("bronze", "raw_stores").count() == 0
+    load.run_date("2026-05-05")  # and once more: nothing changes
+    assert load.wh.read("bronze", "raw_sales").count() == 2
+    assert first.tasks == second.tasks == [("retention", "passed", None), ("bronze", "passed", None), ("bronze_gate", "failed", 2),
+                                           *[(t, "skipped", None) for t in ("silver", "silver_gate", "gold", "gold_gate")]]
+    # Another load of the same warehouse knows the files and the outcomes.
+    later = LandingLoad(spark, landing, f"{tmp_dir}/warehouse")
+    assert later.wh.loaded_files("9") == {f"{f.prefix}_04052026053000.csv" for f in FEEDS if f.name != "stores"}
+    assert sorted(later.task_log().toPandas().groupby("run_date").size().items()) == [
+        (dt.date(2026, 5, 4), 7), (dt.date(2026, 5, 5), 7)]
+
+
+def test_tables_can_be_read_by_name_before_the_first_load(spark, tmp_dir):
+    load = LandingLoad(spark, f"{tmp_dir}/sftp-landing", f"{tmp_dir}/warehouse")
+    load.wh.create_missing()
+    load.wh.register()
+    for layer, tables in SCHEMAS.items():
+        for table, schema in tables.items():
+            assert spark.table(f"{layer}.{table}").dtypes == spark.createDataFrame([], schema).dtypes
+            assert spark.table(f"{layer}.{table}").count() == 0
+    log = len(load.wh.commits)
+    load.wh.create_missing()
+    assert len(load.wh.commits) == log

@@ -57,17 +57,12 @@ def test_assign_keys_equals_a_global_row_number(spark):
     assert got.count() == len(rows)
 
 
-def test_warehouse_compaction_keeps_the_table(spark, tmp_dir):
+def test_warehouse_increments_add_up(spark, tmp_dir):
     from starload.sources.warehouse import Warehouse
 
-    schema = spark.createDataFrame([], "k int").schema
-    wh = Warehouse(spark, tmp_dir, {"bronze": {"t": schema}})
-    for i in range(5):
+    wh = Warehouse(spark, tmp_dir, {"bronze": {"t": spark.createDataFrame([], "k int").schema}})
+    for i in range(4):
         wh.stage("bronze", f"r{i}", {"t": (spark.createDataFrame([(i,), (i,)], "k int"), "increment")})
-    assert wh.compact("bronze", "t", "r4", max_parts=3)
-    wh.stage("bronze", "r5", {"t": (spark.createDataFrame([(5,)], "k int"), "increment")})
-    assert sorted(r.k for r in wh.read("bronze", "t").collect()) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4, 5]
-    assert sorted(r.k for r in wh.read("bronze", "t", before="r3").collect()) == [0, 0, 1, 1, 2, 2]
-    # A later rerun of r4 replaces both its increment and the compacted copy.
-    wh.stage("bronze", "r4", {"t": (spark.createDataFrame([(44,)], "k int"), "increment")})
-    assert sorted(r.k for r in wh.read("bronze", "t").collect()) == [0, 0, 1, 1, 2, 2, 3, 3, 5, 44]
+    wh.stage("bronze", "r2", {"t": (spark.createDataFrame([(22,)], "k int"), "increment")})  # a repeated run
+    assert sorted(r.k for r in wh.read("bronze", "t").collect()) == [0, 0, 1, 1, 3, 3, 22]
+    assert sorted(r.k for r in wh.read("bronze", "t", before="r2").collect()) == [0, 0, 1, 1]
