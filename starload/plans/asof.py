@@ -28,13 +28,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.columns import OPEN_END_DATE, nulls_last_key
+from starload.functions.columns import OPEN_END_DATE, nulls_last_key, run_timestamp
 from starload.operators.dimensions import (
     build_facts, cleanse_customers, cleanse_products, cleanse_stores, conform, latest_sales,
 )
 from starload.operators.keys import assign_keys
+from starload.operators.quality import EARLIEST_TXN_DATE
 from starload.operators.rows import first_arrivals, latest_per_key, split_null_keys
-from starload.sources.deliveries import Schedule, daily_schedule, lines_loaded
+from starload.sources.deliveries import RUN_HOUR_UTC, Schedule, daily_schedule, lines_loaded
 from starload.sources.feeds import BRONZE_SCHEMAS, CUSTOMERS, PRODUCTS, SALES, STORES, Feed, typed
 from starload.sources.warehouse import checkpoint_root
 
@@ -64,13 +65,13 @@ class AsOf:
         return self._kept[name]
 
     def at(self, run_date: dt.date | str) -> AsOf:
-        return AsOf(self.spark, self.data_dir, self.schedule, run_date)
+        return type(self)(self.spark, self.data_dir, self.schedule, run_date)
 
     def previous(self) -> AsOf | None:
         prev = self.schedule.previous(self.run_ts)
         if prev is None:
             return None
-        other = AsOf(self.spark, self.data_dir, self.schedule)
+        other = type(self)(self.spark, self.data_dir, self.schedule)
         other.run_ts, other.run_date = prev
         return other
 
@@ -227,6 +228,23 @@ class AsOf:
         built = build_facts(sales, *self.dims, keep=("_first",))
         return conform(assign_keys(built, "SalesSK", "TransactionID", 1, run_col="_first"), "fact_sales")
 
+    def fact_readiness(self) -> DataFrame:
+        """The built facts with the runs that decide which checks they pass:
+        ``loaded`` (their sale's), ``priced`` (from which Amount is above zero)
+        and ``complete`` (from which every key is known and TxnDate is due);
+        the last two are NULL for facts that never get there."""
+        sales = self.latest_sales().withColumnRenamed("ingested_at", "loaded")
+        facts = build_facts(sales, *self.dims, keep=("CustomerID", "ProductID", "StoreID", "loaded"))
+        for feed in (CUSTOMERS, PRODUCTS, STORES):
+            known = self.lines(feed).where(F.col(feed.key).isNotNull()).groupBy(feed.key).agg(F.min("run_ts").alias(feed.name))
+            facts = facts.join(known, feed.key, "left")
+        facts = facts.withColumn("priced", F.when(F.col("Amount") > 0, F.greatest("loaded", "products")))
+        complete = F.greatest("priced", "customers", "stores", run_timestamp(F.col("TxnDate"), RUN_HOUR_UTC))
+        sound = (F.col("priced").isNotNull() & F.col("customers").isNotNull() & F.col("stores").isNotNull()
+                 & (F.col("TxnDate") >= F.lit(EARLIEST_TXN_DATE)))
+        return facts.withColumn("complete", F.when(sound, complete)).drop(
+            "CustomerID", "ProductID", "StoreID", "customers", "products", "stores")
+
     def silver(self) -> dict[str, DataFrame]:
         c, p, s = self.dims
         return {"dim_customer": c, "dim_product": p, "dim_store": s, "fact_sales": self.fact_sales()}

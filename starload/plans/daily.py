@@ -84,13 +84,15 @@ class DailyLoad:
     twice fails it; ``quality.check_scd2_continuity_next`` compares neighbours.
     """
 
+    schemas = SCHEMAS
+
     def __init__(self, spark: SparkSession, data_dir: str, root: str, schedule: Schedule | None = None,
                  first: dt.date = FIRST_RUN_DATE, last: dt.date = LAST_RUN_DATE,
                  continuity: Callable[[DataFrame], DataFrame] = quality.check_scd2_continuity):
         self.spark = spark
         self.data_dir = data_dir
         self.schedule = schedule or daily_schedule(spark, data_dir, first, last)
-        self.wh = Warehouse(spark, root, SCHEMAS)
+        self.wh = Warehouse(spark, root, self.schemas)
         self.continuity = continuity
         self.reports: list[RunResult] = []
 
@@ -135,10 +137,14 @@ class DailyLoad:
         new_dims = {t: self.spark.read.schema(SILVER_SCHEMAS[t]).parquet(w["path"]) for t, w in written.items()}
         built = build_facts(latest_sales(bronze["raw_sales"]), new_dims["dim_customer"], new_dims["dim_product"],
                             new_dims["dim_store"])
-        facts = fact_merge(prev["fact_sales"], built, start["fact_sales"])
+        facts = fact_merge(prev["fact_sales"], self.accepted_facts(built, run_ts, run_date), start["fact_sales"])
         written.update(self.wh.write_folders("silver", rkey, {"fact_sales": (facts, "full")}))
         self.wh.commit("silver", rkey, written)
 
+    def accepted_facts(self, built: DataFrame, run_ts: dt.datetime, run_date: dt.date) -> DataFrame:
+        """The built facts that enter ``fact_sales``: here all of them."""
+        return built
+
     def gold_stage(self, run_ts: dt.datetime) -> None:
         """Copy the four silver tables to new gold folders (not yet visible)."""
         rkey = run_key(run_ts)

@@ -13,7 +13,7 @@ the driver except the list of run times that drives the daily loop.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,12 @@ def delivery_files(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...] =
     return with_delivery_ts(files).select("feed", "source_file", "delivery_ts", "n_lines")
 
 
+def delivery_dates(files: DataFrame) -> tuple[dt.date, dt.date]:
+    """The dates of the first and the last delivery."""
+    row = files.agg(F.min(F.to_date("delivery_ts")).alias("first"), F.max(F.to_date("delivery_ts")).alias("last")).first()
+    return row["first"], row["last"]
+
+
 @dataclass
 class Schedule:
     """Runs in order and the file each run loads per feed.
@@ -53,10 +59,14 @@ class Schedule:
     loads: DataFrame
     run_list: list[tuple[dt.datetime, dt.date]]
     files_by_run: dict = None   # (feed, run_ts) -> [source_file, ...]
+    feeds: tuple[Feed, ...] = FEEDS   # where the lines of each feed are kept
 
     def files_for(self, feed: str, run_ts: dt.datetime) -> list[str]:
         return self.files_by_run.get((feed, run_ts), [])
 
+    def source(self, feed: Feed) -> Feed:
+        return next(f for f in self.feeds if f.name == feed.name)
+
     def run_at(self, run_date: dt.date | str) -> tuple[dt.datetime, dt.date]:
         """The last run on ``run_date``."""
         d = _as_date(run_date)
@@ -162,7 +172,7 @@ def _daily_schedule(spark: SparkSession, data_dir: str, first: dt.date, last: dt
          first + dt.timedelta(days=i))
         for i in range((last - first).days + 1)
     ]
-    return _fixed_loads(spark, loads, runs, run_list)
+    return replace(_fixed_loads(spark, loads, runs, run_list), feeds=feeds)
 
 
 def backfill_schedule(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> Schedule:
@@ -177,7 +187,7 @@ def backfill_schedule(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...
     schedule = _fixed_loads(spark, loads, loads, [])
     run_list = sorted({(ts, ts.date()) for (_, ts) in schedule.files_by_run})
     runs = spark.createDataFrame(run_list, "run_ts timestamp, run_date date")
-    return Schedule(runs, schedule.loads, run_list, schedule.files_by_run)
+    return Schedule(runs, schedule.loads, run_list, schedule.files_by_run, feeds)
 
 
 def lines_loaded(spark: SparkSession, data_dir: str, feed: Feed, schedule: Schedule,
@@ -186,7 +196,7 @@ def lines_loaded(spark: SparkSession, data_dir: str, feed: Feed, schedule: Sched
     run_date of the loading run; restricted to runs up to ``upto_ts`` or to
     exactly the run at ``only_ts``."""
     loads = schedule.loads.where(F.col("feed") == feed.name).drop("feed")
-    lines = read_feed(spark, data_dir, feed)
+    lines = read_feed(spark, data_dir, schedule.source(feed))
     if only_ts is not None:
         # One run reads only its own delivery: a filter the Parquet scan pushes down.
         names = schedule.files_for(feed.name, only_ts)
