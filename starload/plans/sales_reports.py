@@ -19,7 +19,7 @@ from starload.sources.deliveries import LAST_RUN_DATE
 from starload.sources.feeds import PRODUCTS, SALES, read_feed, typed, with_delivery_ts
 
 #: Space, tab and no-break space, which surround some regions and categories.
-PADDING = " \t "
+PADDING = " \t\u00a0"
 
 
 def valid_versions(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
