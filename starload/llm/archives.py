@@ -1,43 +1,41 @@
-"""Web pages as WARC archives, written and read through an index.
+"""Web pages as WARC archives, read back through an index.
 
-The index comes first: the type, length and place of every record follow from
-the pages alone, so offset, length, address and digest of each record are known
-before an archive is written. A reader picks rows of the index and gets their
-records by byte-range reads; ranges that lie close together are read at once.
+Spark's text writer writes each part of the table as one archive, a plain
+WARC/1.1 file, so that pages need not move between tasks, archives can go
+wherever Spark writes, and a lost task is repeated whole. Every archive is then
+gone through once for its index: offset, length, address and digest of each
+record. A reader picks rows of the index and gets their records by byte-range
+reads; ranges that lie close together are read at once. Index and reads use
+Arrow's file systems on the executors.
 
 Equal payloads of at least ``REVISIT_BYTES`` are stored once, with the page of
 the smallest id; the others become revisit records that refer to it.
 
-Archives are plain WARC/1.1 files of about ``ARCHIVE_BYTES``, written by
-Spark's text writer, so they can go wherever Spark writes and a lost task is
-repeated whole. Reads use Arrow's file systems on the executors.
-
 Defined results: a null payload is empty; a null address becomes
 ``about:blank``, and a line break in an address, which would end the header,
-``%0A``; rows that repeat an id are written each; no pages give no archives.
+``%0A``; rows that repeat an id are written each; no pages give no records.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.tables import written
 from starload.sources.warehouse import scratch_dir
 
 REVISIT_BYTES = 100
-ARCHIVE_BYTES = 256 << 20
 #: Records further apart than this are read by separate requests.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-ORDER = ["archive", "id", "digest", "url"]
 
 
 def _with_digest(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
@@ -71,29 +69,49 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     originals = written(rows.where((F.col("bytes") >= REVISIT_BYTES) & F.col("id").isNotNull())
                         .groupBy("digest").agg(F.min("id").alias("original"), F.count(F.lit(1)).alias("n"))
                         .where("n > 1").select(F.col("digest").alias("of"), "original"), "warc-originals")
-    total = rows.agg(F.sum("bytes")).first()[0] or 0
-    archives = int(total // ARCHIVE_BYTES) + 1
-    linked = (rows.join(originals, F.col("digest") == F.col("of"), "left")
-              .withColumn("refers_to", F.when(F.col("id") != F.col("original"), F.col("original")))
-              .withColumn("archive", F.pmod(F.xxhash64("id"), F.lit(archives)).cast("int"))
-              .withColumn("header", _header(date)))
+    refers_to = F.when(F.col("id") != F.col("original"), F.col("original"))
+    linked = rows.join(originals, F.col("digest") == F.col("of"), "left").withColumn("refers_to", refers_to)
     payload = F.when(F.col("refers_to").isNull(), F.col("body")).otherwise("")
+    # The writer ends each row with a line feed, the last byte of a record.
+    linked.select(F.concat(_header(date), payload, F.lit("\r\n\r")).alias("value")).write.text(folder)
+    return written(_indexed(pages.sparkSession, folder, pages.schema[key].dataType.simpleString()), "warc-index")
 
-    before = Window.partitionBy("archive").orderBy(*ORDER[1:]).rowsBetween(Window.unboundedPreceding, -1)
-    length = F.octet_length("header") + F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(0) + 4
-    index = written(linked.select(*ORDER, "refers_to", length.cast("long").alias("length"))
-                    .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))), "warc-index")
 
-    # The writer ends each row with a line feed, the last byte of a record.
-    (linked.select(*ORDER, F.concat("header", payload, F.lit("\r\n\r")).alias("value"))
-     .repartition(archives, "archive").sortWithinPartitions(*ORDER).select("archive", "value")
-     .write.partitionBy("archive").text(folder))
-    spark = pages.sparkSession
-    names = [(int(p.split("archive=")[-1].split("/")[0]), p) for p in spark.read.text(folder).inputFiles()] if total or not (
-        index.isEmpty()) else []
-    files = spark.createDataFrame(names, "archive int, path string")
-    return index.join(F.broadcast(files), "archive").select(
-        "path", "offset", "length", "url", "digest", "id", "refers_to")
+def _indexed(spark: SparkSession, folder: str, id_type: str) -> DataFrame:
+    """One row for each record of the archives in ``folder``."""
+    names = ["path", "offset", "length", "url", "digest", "id", "refers_to"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        for path in (p for batch in batches for p in batch.column(0).to_pylist()):
+            system, name = fs.FileSystem.from_uri(path)
+            with io.BufferedReader(system.open_input_stream(name), 1 << 20) as archive:
+                records, offset = [], 0
+                while line := archive.readline():
+                    length, fields = len(line), {}
+                    while (line := archive.readline()) != b"\r\n":
+                        length += len(line)
+                        field, _, value = line.decode().rstrip("\r\n").partition(": ")
+                        fields[field] = value
+                    block = int(fields["Content-Length"]) + 4
+                    archive.read(block)
+                    length += 2 + block
+                    records.append((path, offset, length, fields["WARC-Target-URI"], _bare(fields["WARC-Payload-Digest"], "sha256:"),
+                                    _bare(fields["WARC-Record-ID"], "<urn:page:"), _bare(fields.get("WARC-Refers-To"), "<urn:page:")))
+                    offset += length
+                if records:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*records), [
+                        pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 4])], names)
+
+    archives = spark.createDataFrame([(p,) for p in spark.read.text(folder).inputFiles()], "path string")
+    return archives.mapInArrow(read, "path string, offset long, length long, url string, digest string, id string, refers_to string"
+                               ).withColumns({c: F.col(c).cast(id_type) for c in ("id", "refers_to")})
+
+
+def _bare(value: str | None, prefix: str) -> str | None:
+    """A header's value without its prefix and closing bracket; None if nothing is left."""
+    return value.removeprefix(prefix).removesuffix(">") or None if value else None
 
 
 def _parsed(record: memoryview) -> dict:
