@@ -15,7 +15,7 @@ from starload.functions.columns import (
     OPEN_END_DATE, amount, clean_email, date_from_text, nulls_last_key, title_name, trim_spaces,
 )
 from starload.operators.keys import assign_keys, next_key
-from starload.operators.rows import latest_per_key, merge_upsert, split_null_keys
+from starload.operators.rows import latest_per_key, split_null_keys
 
 SILVER_SCHEMAS: dict[str, T.StructType] = {
     "dim_customer": T.StructType([
@@ -157,11 +157,21 @@ def scd2_apply(dim: DataFrame, source: DataFrame, run_date: dt.date, start_sk: i
 def scd1_apply(dim: DataFrame, source: DataFrame, table: str, key: str, sk: str, start_sk: int) -> DataFrame:
     """Overwrite the attributes of known keys and keep their SK; insert the
     rest (a NULL key always) with SKs from ``start_sk`` in key order, NULL last."""
-    attrs = [c for c in source.columns if c != key]
-    merged = merge_upsert(conform(dim, table), source, key, attrs)
-    kept = merged.where(F.col(sk).isNotNull())
-    inserted = assign_keys(merged.where(F.col(sk).isNull()).drop(sk), sk, key, start_sk)
-    return kept.unionByName(conform(inserted, table))
+    return _upsert_with_keys(dim, source, table, key, sk, start_sk)
+
+
+def _upsert_with_keys(target: DataFrame, source: DataFrame, table: str, key: str, sk: str, start_sk: int) -> DataFrame:
+    """``target`` with every column of ``source`` taken over where the key is
+    known, and new keys added. Existing rows are joined once; new ones are
+    found by their keys alone, and only they are numbered."""
+    cols = [c for c in source.columns if c != key]
+    known, without_key = split_null_keys(conform(target, table), key)
+    keyed, null_keys = split_null_keys(source, key)
+    found = keyed.select(key, F.struct(*cols).alias("_new"))
+    updated = known.join(found, key, "left").withColumns(
+        {c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)) for c in cols})
+    new = keyed.join(known.select(key), key, "left_anti").unionByName(null_keys)
+    return conform(updated, table).unionByName(without_key).unionByName(conform(assign_keys(new, sk, key, start_sk), table))
 
 
 # ---------------------------------------------------------------- facts
@@ -203,9 +213,4 @@ def fact_merge(fact: DataFrame, built: DataFrame, start_sk: int) -> DataFrame:
     """Upsert built facts on TransactionID: known transactions get every
     measure and foreign key restated and keep SalesSK; new ones get SalesSKs
     from ``start_sk`` in TransactionID order. No fact is deleted."""
-    attrs = [c for c in built.columns if c != "TransactionID"]
-    merged = merge_upsert(conform(fact, "fact_sales"), built, "TransactionID", attrs)
-    kept = merged.where(F.col("SalesSK").isNotNull())
-    inserted = assign_keys(merged.where(F.col("SalesSK").isNull()).drop("SalesSK"), "SalesSK", "TransactionID",
-                           start_sk)
-    return kept.unionByName(conform(inserted, "fact_sales"))
+    return _upsert_with_keys(fact, built, "fact_sales", "TransactionID", "SalesSK", start_sk)

@@ -37,16 +37,16 @@ from starload.operators.quality import EARLIEST_TXN_DATE
 from starload.operators.rows import first_arrivals, latest_per_key, split_null_keys
 from starload.sources.deliveries import RUN_HOUR_UTC, Schedule, daily_schedule, lines_loaded
 from starload.sources.feeds import BRONZE_SCHEMAS, CUSTOMERS, PRODUCTS, SALES, STORES, Feed, typed
-from starload.sources.warehouse import checkpoint_root
+from starload.sources.warehouse import scratch_dir
 
 
 class AsOf:
     """State of every warehouse table after the run at ``run_ts``.
 
-    The dimensions and facts are materialised once per instance with a
-    reliable ``checkpoint()`` (into the session's checkpoint folder): later
-    jobs read them back instead of re-planning and re-running the whole
-    derivation, and lineage stays short.
+    The dimensions and facts are written once per instance, as Parquet in the
+    session's checkpoint folder. Later jobs read them back instead of running
+    the whole derivation again; they know the sizes, so that small dimensions
+    are broadcast, and read only the columns they need.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, schedule: Schedule | None = None,
@@ -60,8 +60,9 @@ class AsOf:
 
     def _keep(self, name: str, build) -> DataFrame:
         if name not in self._kept:
-            checkpoint_root(self.spark)
-            self._kept[name] = build().checkpoint(eager=True)
+            rows, path = build(), scratch_dir(self.spark, name)
+            rows.write.parquet(path)
+            self._kept[name] = self.spark.read.schema(rows.schema).parquet(path)
         return self._kept[name]
 
     def at(self, run_date: dt.date | str) -> AsOf:
@@ -224,9 +225,9 @@ class AsOf:
         return self._keep("fact_sales", self._fact_sales)
 
     def _fact_sales(self) -> DataFrame:
-        sales = self.latest_sales().withColumnRenamed("ingested_at", "_first")
-        built = build_facts(sales, *self.dims, keep=("_first",))
-        return conform(assign_keys(built, "SalesSK", "TransactionID", 1, run_col="_first"), "fact_sales")
+        # Numbered before the joins, because numbering reads its rows twice.
+        sales = assign_keys(self.latest_sales(), "SalesSK", "TransactionID", 1, run_col="ingested_at")
+        return conform(build_facts(sales, *self.dims, keep=("SalesSK",)), "fact_sales")
 
     def fact_readiness(self) -> DataFrame:
         """The built facts with the runs that decide which checks they pass:
