@@ -131,23 +131,19 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, list[int]]:
 
 
 def packed_bins(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item after the local search."""
+    """The bin of each item after the local search, which goes on until no bin
+    can be emptied or the free room of all open bins would not hold one more."""
     bins, room = best_fit(sizes, capacity)
-    free = np.array(room)
+    free = np.array(room, np.int64)
     stuck = free == 0
-    failed = 0
-    # While the free room of all open bins would hold one more bin, and lately some could be emptied.
-    while free[free < capacity].sum() >= capacity and failed < 8 and not stuck.all():
+    while free[free < capacity].sum() >= capacity and not (stuck | (free == capacity)).all():
         source = int(np.where(stuck | (free == capacity), -1, free).argmax())
-        if free[source] <= 0 or free[source] == capacity:
-            break
-        free_before = free[source]
         while free[source] < capacity and _give(source, sizes, bins, free, capacity):
             pass
-        stuck[source] = True
-        failed = 0 if free[source] == capacity else failed + 1
-        if free[source] == free_before:
-            continue
+        if free[source] == capacity:
+            stuck = free == 0  # its pieces lie elsewhere now, so others may be emptied after all
+        else:
+            stuck[source] = True
     return bins
 
 
@@ -162,24 +158,21 @@ def _give(source: int, sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, ca
         if len(fits):
             _move(i, int(fits[room[fits].argmin()]), sizes, bins, free)
             return True
-    slack = room[bins]
-    others = np.flatnonzero(slack > 0)
-    slack, taken = slack[others], sizes[others]
-    singles = [(i,) for i in own.tolist()]
-    doubles = [(i, j) for k, i in enumerate(own.tolist()[:12]) for j in own.tolist()[k + 1:12]]
-    best = (0, None, None)
-    for given in singles + doubles:
-        gain = sum(int(sizes[i]) for i in given) - taken
-        gain[(gain > slack)] = 0
-        at = int(gain.argmax()) if len(gain) else 0
-        if len(gain) and gain[at] > best[0]:
-            best = (int(gain[at]), given, int(others[at]))
-    if not best[0]:
+    others = np.flatnonzero(room[bins] > 0)
+    if not len(others):
+        return False
+    # Every size that one or two of the own pieces have together, and pieces that make it up.
+    one, two = np.triu_indices(len(own))
+    given, at = np.unique(sizes[own[one]] + np.where(one == two, 0, sizes[own[two]]), return_index=True)
+    # For each piece elsewhere, the largest of these that takes its place and fits.
+    best = np.searchsorted(given, sizes[others] + room[bins[others]], "right") - 1
+    gain = np.where(best < 0, 0, given[best] - sizes[others])
+    back = int(gain.argmax())
+    if gain[back] <= 0:
         return False
-    _, given, back = best
-    target = int(bins[back])
-    _move(back, source, sizes, bins, free)
-    for i in given:
+    pair, target = at[best[back]], int(bins[others[back]])
+    _move(int(others[back]), source, sizes, bins, free)
+    for i in {int(own[one[pair]]), int(own[two[pair]])}:
         _move(i, target, sizes, bins, free)
     return True
 
