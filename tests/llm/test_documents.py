@@ -99,6 +99,41 @@ def test_lines(docs):
     assert got[30].text == "" and got[0].text
 
 
+def without_copies(texts, least=8):
+    """Each text without the lines of runs of ``least`` words that occur earlier, by comparing all runs."""
+    lines = [[x for x in (t or "").split("\n") if words(x)] for t in texts]
+    seen, gone = set(), [set() for _ in texts]
+    for d, own in enumerate(lines):
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                run = tuple(own[i:j])
+                if len(words(" ".join(run))) >= least:
+                    gone[d].update(range(i, j) if run in seen else ())
+                    seen.add(run)
+    out = []
+    for t, cut in zip(texts, gone):
+        at = iter(range(len(t or "")))
+        out.append(t and "\n".join(x for x in t.split("\n") if not (words(x) and next(at) in cut)))
+    return out, [len(x) for x in gone]
+
+
+def test_lines_against_all_runs(spark):
+    """Invented lines of one to nine words. The third text joins short runs of
+    the first two, each below eight words, and so keeps all of them."""
+    a, b, c = "one two three", "four five six", "seven eight nine"
+    rng = np.random.default_rng(11)
+    pool = [" ".join(f"w{i}{k}" for k in range(n)) for i, n in enumerate([1, 1, 2, 2, 3, 3, 5, 7, 8, 9])] + ["", " \t"]
+    texts = [f"{a}\n{b}", f"{b}\n{c}", f"{a}\n{b}\n{c}", None, "", "\n\n"]
+    texts += ["\n".join(rng.choice(pool, int(rng.integers(1, 12)))) for _ in range(60)]
+    table = spark.createDataFrame([(i, t, "own", i) for i, t in enumerate(texts)], "doc_id long, text string, gone string, row int")
+    got = {r.doc_id: r for r in repeated_lines.without_repeated_lines(table).collect()}
+    left, removed = without_copies(texts)
+    assert [got[i].text for i in range(len(texts))] == left
+    assert [got[i]["__n_removed"] for i in range(len(texts))] == removed
+    assert got[2].text == texts[2] and sum(removed) > 100
+    assert got[5].gone == "own" and got[5].row == 5
+
+
 def test_shards_are_even_and_gapless(docs):
     got = sharding.sharded(docs, 5).select("shard", "slot").collect()
     sizes = Counter(r.shard for r in got)
@@ -124,11 +159,24 @@ def test_mix_meets_targets(docs):
     assert sum({r.source: r["__target"] for r in got}.values()) == pytest.approx(1.5 * total)
 
 
-def test_packing_search_saves_bins():
-    sizes = np.random.default_rng(2).integers(300, 1300, 400)
-    bins = packing.packed_bins(sizes, 2048)
-    assert np.bincount(bins, sizes).max() <= 2048
-    assert len(set(bins.tolist())) <= len(packing.best_fit(sizes, 2048)[1])
+@pytest.mark.parametrize("sizes, capacity, least", [
+    ([3, 4, 6, 7, 2, 8, 6, 5, 2, 3, 6, 8], 12, 5), ([5, 5, 3, 4, 6, 2, 2, 4, 7, 3, 6, 6, 3, 3], 12, 5),
+    ([7, 7, 7, 3, 5, 8, 5, 8, 5, 3, 6, 2, 2, 3], 12, 6)])
+def test_packing_search_saves_bins(sizes, capacity, least):
+    """Best fit needs one bin more than the sizes fill; the search saves it."""
+    sizes = np.array(sizes)
+    bins = packing.packed_bins(sizes, capacity)
+    assert np.bincount(bins, sizes).max() <= capacity
+    assert len(packing.best_fit(sizes, capacity)[1]) == least + 1
+    assert len(set(bins.tolist())) == least == -(-int(sizes.sum()) // capacity)
+
+
+def test_packing_search_never_overfills():
+    for seed in range(20):
+        sizes = np.random.default_rng(seed).integers(1, 1300, 400)
+        bins = packing.packed_bins(sizes, 2048)
+        assert np.bincount(bins, sizes).max() <= 2048
+        assert len(set(bins.tolist())) <= len(packing.best_fit(sizes, 2048)[1])
 
 
 def test_empty_tables(spark):
