@@ -224,10 +224,14 @@ class AsOf:
     def fact_sales(self) -> DataFrame:
         return self._keep("fact_sales", self._fact_sales)
 
-    def _fact_sales(self) -> DataFrame:
+    def numbered_facts(self, *keep: str) -> DataFrame:
+        """The built facts with SalesSK and, if asked for, columns of their bronze sale."""
         # Numbered before the joins, because numbering reads its rows twice.
         sales = assign_keys(self.latest_sales(), "SalesSK", "TransactionID", 1, run_col="ingested_at")
-        return conform(build_facts(sales, *self.dims, keep=("SalesSK",)), "fact_sales")
+        return build_facts(sales, *self.dims, keep=("SalesSK", *keep))
+
+    def _fact_sales(self) -> DataFrame:
+        return conform(self.numbered_facts(), "fact_sales")
 
     def fact_readiness(self) -> DataFrame:
         """The built facts with the runs that decide which checks they pass:

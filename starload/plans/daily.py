@@ -100,10 +100,17 @@ class DailyLoad:
 
     def delivery(self, feed: Feed, run_ts: dt.datetime) -> DataFrame:
         """The lines of ``feed`` that the run loads."""
-        return lines_loaded(self.spark, self.data_dir, feed, self.schedule, only_ts=run_ts)
+        return lines_loaded(self.spark, self.data_dir, feed, self.schedule.without(self.wh.withdrawn_files()), only_ts=run_ts)
 
-    def bronze_ingest(self, run_ts: dt.datetime) -> None:
+    def open_run(self, run_ts: dt.datetime) -> str:
+        """The run's key, unless deliveries were withdrawn after it."""
         rkey = run_key(run_ts)
+        if rkey <= self.wh.closed_key():
+            raise ValueError(f"deliveries were withdrawn after run {rkey}: go on with the next run")
+        return rkey
+
+    def bronze_ingest(self, run_ts: dt.datetime) -> None:
+        rkey = self.open_run(run_ts)
         tables = {}
         for feed in FEEDS:
             target = self.wh.read("bronze", feed.table, before=rkey)
@@ -154,6 +161,10 @@ class DailyLoad:
     def gold_staged(self, rkey: str) -> dict[str, DataFrame]:
         return {t: self.wh.read("gold", t, upto=rkey) for t in SILVER_TABLES}
 
+    def publish(self, run_ts: dt.datetime, run_date: dt.date) -> None:
+        """Make the staged gold tables the visible ones."""
+        self.wh.publish("gold", run_key(run_ts))
+
     # ------------------------------------------------------------ gates
 
     def _gate(self, layer: str, report: DataFrame, run_ts: dt.datetime) -> list[dict]:
@@ -208,7 +219,7 @@ class DailyLoad:
                 if not all(r["passed"] for r in rows):
                     result.stopped_at = "gold"
                     return result
-            self.wh.publish("gold", run_key(run_ts))
+            self.publish(run_ts, run_date)
         return result
 
     def run_date(self, run_date: dt.date | str, **kw) -> RunResult:
@@ -308,8 +319,8 @@ class LandingLoad(DailyLoad):
         self.zones = spark.createDataFrame([(z.rstrip("/") + "/",) for z in (landing, *zones)], "zone string")
 
     def bronze_ingest(self, run_ts: dt.datetime) -> None:
-        rkey = run_key(run_ts)
-        loaded = self.wh.loaded_files(before=rkey)
+        rkey = self.open_run(run_ts)
+        loaded = self.wh.loaded_files(before=rkey) | self.wh.withdrawn_files()
         new = {feed: [n for n in delivery_names(self.data_dir, feed) if n not in loaded] for feed in FEEDS}
         tables = {feed.table: ingest_feed(self.wh.read("bronze", feed.table, before=rkey),
                                           read_deliveries(self.spark, self.data_dir, feed, names=names), feed, run_ts)
@@ -347,7 +358,7 @@ class LandingLoad(DailyLoad):
                 result.stopped_at = layer
             result.tasks.append((task, "failed" if error else "passed", failed))
         if not error:
-            self.wh.publish("gold", run_key(run_ts))
+            self.publish(run_ts, run_date)
         self.wh.keep_tasks(run_key(run_ts), result.tasks)
         if error and (fail or not isinstance(error, quality.GateFailed)):
             raise error

@@ -25,7 +25,7 @@ from starload.operators.quality import REQUIRED_COLUMNS, any_null
 from starload.operators.rows import first_arrivals, latest_per_key
 from starload.plans.asof import AsOf, bronze_gate_passes
 from starload.plans.daily import BRONZE_TABLES, SCHEMAS, DailyLoad
-from starload.sources.deliveries import daily_schedule, delivery_dates, delivery_files
+from starload.sources.deliveries import Schedule, daily_schedule, delivery_dates, delivery_files
 from starload.sources.feeds import FEEDS, OUTLET_FEEDS, PRODUCTS, STORES, Feed
 from starload.sources.warehouse import run_key, scratch_dir
 
@@ -62,6 +62,31 @@ def violation_spans(state: AsOf) -> DataFrame:
     return stacked.groupBy("gate", "begins", "ends").agg(F.count(F.lit(1)).alias("violations"))
 
 
+@dataclass
+class GateOutcomes:
+    """The runs up to some day whose bronze gate passed, those that passed every
+    gate, and the state of silver (None: never written)."""
+    passed: list[dt.datetime]
+    published: list[dt.datetime]
+    silver: AsOf | None
+
+
+def gate_outcomes(spark: SparkSession, data_dir: str, schedule: Schedule, upto: dt.datetime) -> GateOutcomes | None:
+    """What the gates of all runs up to ``upto`` say, or None if silver began
+    with what several runs had piled up in bronze: such a start has no closed form."""
+    passed = [ts for ts in bronze_gate_passes(spark, data_dir, schedule) if ts <= upto]
+    if not passed:
+        return GateOutcomes([], [], None)
+    if passed[0] != schedule.run_list[0][0]:
+        return None
+    silver = AsOf(spark, data_dir, schedule, dict(schedule.run_list)[passed[-1]])
+    # At most one row for each pair of runs and gate.
+    spans = violation_spans(silver).collect()
+    clean = [ts for ts in passed if not any(
+        s.begins <= ts.timestamp() and (s.ends is None or ts.timestamp() < s.ends) for s in spans)]
+    return GateOutcomes(passed, clean, silver)
+
+
 @dataclass
 class GatedState:
     """The last run that wrote each layer, and the tables that it left (by layer and name)."""
@@ -75,20 +100,14 @@ def gated_state(spark: SparkSession, data_dir: str, run_date: dt.date | str | No
     first, last = delivery_dates(delivery_files(spark, data_dir, feeds))
     schedule = daily_schedule(spark, data_dir, first, last, feeds=feeds)
     run_ts, day = schedule.run_at(run_date or last)
-    passed = [ts for ts in bronze_gate_passes(spark, data_dir, schedule) if ts <= run_ts]
-    if passed and passed[0] != schedule.run_list[0][0]:
-        # Silver began with what several runs had piled up in bronze: such a start has no closed form.
+    outcomes = gate_outcomes(spark, data_dir, schedule, run_ts)
+    if outcomes is None:
         return _replayed(spark, data_dir, schedule, day)
-    days = dict(schedule.run_list)
-    states = {"bronze": AsOf(spark, data_dir, schedule, day), "silver": None, "gold": None}
-    if passed:
-        states["silver"] = AsOf(spark, data_dir, schedule, days[passed[-1]])
-        # At most one row for each pair of runs and gate.
-        spans = violation_spans(states["silver"]).collect()
-        clean = [ts for ts in passed if not any(
-            s.begins <= ts.timestamp() and (s.ends is None or ts.timestamp() < s.ends) for s in spans)]
-        if clean:
-            states["gold"] = AsOf(spark, data_dir, schedule, days[clean[-1]]) if clean[-1] != passed[-1] else states["silver"]
+    states = {"bronze": AsOf(spark, data_dir, schedule, day), "silver": outcomes.silver, "gold": None}
+    if outcomes.published:
+        last_shown = outcomes.published[-1]
+        states["gold"] = (AsOf(spark, data_dir, schedule, dict(schedule.run_list)[last_shown])
+                          if last_shown != outcomes.passed[-1] else outcomes.silver)
     tables = {("bronze", t): states["bronze"].bronze(t) for t in BRONZE_TABLES}
     for layer in ("silver", "gold"):
         rows = states[layer].silver() if states[layer] else {

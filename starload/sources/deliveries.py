@@ -13,6 +13,7 @@ the driver except the list of run times that drives the daily loop.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,6 +65,13 @@ class Schedule:
     def files_for(self, feed: str, run_ts: dt.datetime) -> list[str]:
         return self.files_by_run.get((feed, run_ts), [])
 
+    def without(self, files: Collection[str]) -> Schedule:
+        """The same runs, which find none of ``files``."""
+        if not files:
+            return self
+        left = {run: [n for n in names if n not in files] for run, names in self.files_by_run.items()}
+        return replace(self, loads=self.loads.where(~F.col("source_file").isin(*files)), files_by_run=left)
+
     def source(self, feed: Feed) -> Feed:
         return next(f for f in self.feeds if f.name == feed.name)
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("run_key", T.StringType()),
-    T.StructField("kind", T.StringType()),      # 'stage', 'publish', 'report' or 'tasks'
+    T.StructField("kind", T.StringType()),      # 'stage', 'publish', 'report', 'tasks' or 'withdraw'
     T.StructField("layer", T.StringType()),
     T.StructField("tables", T.StringType()),    # JSON: {table: {"path": ..., "mode": ...}}
 ])
@@ -162,6 +163,19 @@ class Warehouse:
         return {name for c in self.commits if c.kind == "stage" and c.run_key < before
                 for entry in c.tables.values() for name in entry.get("files", ())}
 
+    def withdraw(self, rkey: str, files: Collection[str]) -> None:
+        """Note delivery files that no run may load from now on, as the tables
+        of the run ``rkey`` are corrected. Runs up to it can't be repeated."""
+        self._append_log(Commit(self._next_seq(), rkey, "withdraw", "bronze", {"files": sorted(files)}))
+
+    def withdrawn_files(self) -> set[str]:
+        return {name for c in self.commits if c.kind == "withdraw" for name in c.tables["files"]}
+
+    def closed_key(self) -> str:
+        """The last run that a withdrawal has corrected: repeating it, or one
+        before it, would start from tables that still hold what was withdrawn."""
+        return max((c.run_key for c in self.commits if c.kind == "withdraw"), default="")
+
     def create_missing(self) -> None:
         """Create every table that has never been written, empty; all others stay as they are."""
         written = {(c.layer, t) for c in self.commits if c.kind == "stage" for t in c.tables}
@@ -202,12 +216,13 @@ class Warehouse:
         paths = [e["path"] for _, e in entries[start:]]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def published_key(self, layer: str) -> str | None:
-        keys = [c.run_key for c in self.commits if c.kind == "publish" and c.layer == layer]
+    def published_key(self, layer: str, before: str | None = None) -> str | None:
+        keys = [c.run_key for c in self.commits if c.kind == "publish" and c.layer == layer
+                and (before is None or c.run_key < before)]
         return max(keys) if keys else None
 
-    def read_published(self, layer: str, table: str) -> DataFrame:
-        key = self.published_key(layer)
+    def read_published(self, layer: str, table: str, before: str | None = None) -> DataFrame:
+        key = self.published_key(layer, before)
         if key is None:
             return self.spark.createDataFrame([], self.schemas[layer][table])
         return self.read(layer, table, upto=key)
