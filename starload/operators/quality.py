@@ -6,6 +6,10 @@ gate turns a layer's checks into report rows (check, table_name, violations,
 passed) with one Spark job: every check is a one-row aggregate and the rows
 are stacked with ``unionByName``. Only the report reaches the driver.
 
+Checks that look at single rows are counted together, in one pass over each
+table. The daily load counts them while it writes the table, and its gates then
+take those counts instead of reading the table again.
+
 A predicate that evaluates to NULL is no violation; the checks spell out
 ``IS NULL`` where NULL must fail.
 """
@@ -28,6 +32,7 @@ REQUIRED_COLUMNS = {
 }
 DIM_KEYS = {"dim_customer": ("CustomerSK", "CustomerID"), "dim_product": ("ProductSK", "ProductID"),
             "dim_store": ("StoreSK", "StoreID")}
+RAW_KEYS = {"raw_customers": "CustomerID", "raw_products": "ProductID", "raw_stores": "StoreID", "raw_sales": "TransactionID"}
 FACT_FKS = (("CustomerSK", "dim_customer"), ("ProductSK", "dim_product"), ("StoreSK", "dim_store"))
 
 
@@ -126,14 +131,21 @@ def check_fk(fact: DataFrame, dims: Mapping[str, DataFrame], allow_null: bool) -
     return out
 
 
+def no_positive_amount() -> Column:
+    return F.col("Amount").isNull() | (F.col("Amount") <= 0)
+
+
 def check_positive_amount(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("Amount").isNull() | (F.col("Amount") <= 0)).select("SalesSK", "TransactionID", "Amount")
+    return fact.where(no_positive_amount()).select("SalesSK", "TransactionID", "Amount")
 
 
-def check_txn_date_range(fact: DataFrame, run_date: dt.date, earliest: dt.date = EARLIEST_TXN_DATE) -> DataFrame:
+def date_out_of_range(run_date: dt.date, earliest: dt.date = EARLIEST_TXN_DATE) -> Column:
     d = F.col("TxnDate")
-    return (fact.where(d.isNull() | (d < F.lit(earliest)) | (d > F.lit(run_date)))
-            .select("SalesSK", "TransactionID", "TxnDate"))
+    return d.isNull() | (d < F.lit(earliest)) | (d > F.lit(run_date))
+
+
+def check_txn_date_range(fact: DataFrame, run_date: dt.date, earliest: dt.date = EARLIEST_TXN_DATE) -> DataFrame:
+    return fact.where(date_out_of_range(run_date, earliest)).select("SalesSK", "TransactionID", "TxnDate")
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -147,6 +159,52 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
             .select(F.col(key).alias("key_value"), "n_rows"))
 
 
+# ---------------------------------------------------------------- row-level checks
+
+def bronze_rules() -> dict[str, dict[str, Column]]:
+    """Per bronze table the checks of single rows: name and when a row fails."""
+    return {t: {"key_not_null": F.col(key).isNull(), "ingested_at_not_null": F.col("ingested_at").isNull()}
+            for t, key in RAW_KEYS.items()}
+
+
+def silver_rules() -> dict[str, dict[str, Column]]:
+    """The same for silver."""
+    dims = {t: {"key_not_null": F.col(sk).isNull(), "required_columns": any_null(REQUIRED_COLUMNS[t])}
+            for t, (sk, _) in DIM_KEYS.items()}
+    return dims | {"fact_sales": {"positive_amount": no_positive_amount()}}
+
+
+def gold_rules(run_date: dt.date) -> dict[str, dict[str, Column]]:
+    """The same for gold as published on ``run_date``."""
+    return {"fact_sales": {"required_columns": any_null(REQUIRED_COLUMNS["fact_sales"]),
+                           "positive_amount": no_positive_amount(), "txn_date_range": date_out_of_range(run_date)}}
+
+
+def tally(rules: Mapping[str, Column]) -> list[Column]:
+    """Aggregates over one table: ``n_rows``, and under each check's name the rows that fail it."""
+    return [F.count(F.lit(1)).alias("n_rows"), *[F.count_if(fails).alias(check) for check, fails in rules.items()]]
+
+
+def _counted(tables: Mapping[str, DataFrame], rules: Mapping[str, Mapping[str, Column]],
+             measured: Mapping[str, Mapping[str, int] | None]) -> list[DataFrame]:
+    """Report rows of the row-level checks, from counts known already or else from one pass over the table."""
+    out = []
+    for t, checks in rules.items():
+        known = measured.get(t)
+        if known is None:
+            row = tables[t].agg(*tally(checks))
+        else:
+            row = tables[t].sparkSession.range(0, 1, 1, 1).select(
+                *[F.lit(known[name]).cast("long").alias(name) for name in ("n_rows", *checks)])
+        violations = {check: F.col(check) for check in checks}
+        if t in RAW_KEYS:
+            violations["not_empty"] = (F.col("n_rows") == 0).cast("long")
+        out.append(row.select(F.inline(F.array(*[
+            F.struct(F.lit(check).alias("check"), F.lit(t).alias("table_name"), n.alias("violations"))
+            for check, n in violations.items()]))))
+    return out
+
+
 # ---------------------------------------------------------------- report rows
 
 def _row(check: str, table: str, violations: DataFrame) -> DataFrame:
@@ -156,11 +214,6 @@ def _row(check: str, table: str, violations: DataFrame) -> DataFrame:
                           F.col("violations").cast("long").alias("violations"))
 
 
-def _count_row(check: str, table: str, df: DataFrame, cond: Column) -> DataFrame:
-    return df.agg(F.count_if(cond).cast("long").alias("violations")).select(
-        F.lit(check).alias("check"), F.lit(table).alias("table_name"), "violations")
-
-
 def _stack(rows: list[DataFrame]) -> DataFrame:
     out = rows[0]
     for r in rows[1:]:
@@ -168,32 +221,20 @@ def _stack(rows: list[DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def bronze_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
-    """The bronze gate's nine rows."""
-    keys = {"raw_customers": "CustomerID", "raw_products": "ProductID", "raw_stores": "StoreID",
-            "raw_sales": "TransactionID"}
-    rows = []
-    for t in keys:
-        rows.append(bronze[t].agg(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("violations"))
-                    .select(F.lit("not_empty").alias("check"), F.lit(t).alias("table_name"), "violations"))
-    for t, k in keys.items():
-        rows.append(_count_row("key_not_null", t, bronze[t], F.col(k).isNull()))
-    stamped = None
-    for t, k in keys.items():
-        part = bronze[t].where(F.col("ingested_at").isNull()).select(F.col(k).alias("k"))
-        stamped = part if stamped is None else stamped.union(part)
-    rows.append(_row("ingested_at_not_null", "bronze", stamped))
-    return _stack(rows)
+def bronze_report(bronze: Mapping[str, DataFrame], measured: Mapping[str, Mapping[str, int] | None] = {}) -> DataFrame:
+    """The bronze gate's nine rows. ``measured`` holds :func:`tally` by table, where they are known."""
+    # Missing load times are reported for all tables together.
+    table = F.when(F.col("check") == "ingested_at_not_null", "bronze").otherwise(F.col("table_name"))
+    rows = _stack(_counted(bronze, bronze_rules(), measured)).groupBy("check", table.alias("table_name"))
+    return _stack([rows.agg(F.sum("violations").alias("violations"))])
 
 
 def silver_report(silver: Mapping[str, DataFrame],
-                  continuity: Callable[[DataFrame], DataFrame] = check_scd2_continuity) -> DataFrame:
-    """The silver gate's seventeen rows. ``continuity`` is the check of customer versions to use."""
-    rows = []
-    for t, (sk, _) in DIM_KEYS.items():
-        rows.append(_count_row("key_not_null", t, silver[t], F.col(sk).isNull()))
-    for t in DIM_KEYS:
-        rows.append(_count_row("required_columns", t, silver[t], any_null(REQUIRED_COLUMNS[t])))
+                  continuity: Callable[[DataFrame], DataFrame] = check_scd2_continuity,
+                  measured: Mapping[str, Mapping[str, int] | None] = {}) -> DataFrame:
+    """The silver gate's seventeen rows. ``continuity`` is the check of customer
+    versions to use; ``measured`` holds :func:`tally` by table, where they are known."""
+    rows = _counted(silver, silver_rules(), measured)
     for t, (sk, _) in DIM_KEYS.items():
         rows.append(_row("unique_sk", t, check_unique(silver[t], sk)))
     dim = silver["dim_customer"]
@@ -202,8 +243,6 @@ def silver_report(silver: Mapping[str, DataFrame],
     rows.append(_row("expired_has_active", "dim_customer", check_expired_has_active(dim)))
     fact = silver["fact_sales"]
     rows.append(_row("amount_matches", "fact_sales", check_amount_matches(fact, silver["dim_product"])))
-    rows.append(_count_row("positive_amount", "fact_sales", fact,
-                           F.col("Amount").isNull() | (F.col("Amount") <= 0)))
     fk = check_fk(fact, silver, allow_null=True)
     for fk_col, dim_name in FACT_FKS:
         rows.append(_row("fk_resolves", dim_name, fk.where(F.col("fk_column") == fk_col)))
@@ -243,21 +282,16 @@ def active_counts_match(silver: Mapping[str, DataFrame], gold: Mapping[str, Data
         "silver_active", "gold_active", (F.col("silver_active") == F.col("gold_active")).alias("passed"))
 
 
-def gold_report(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame], run_date: dt.date) -> DataFrame:
-    """The gold gate's eleven rows."""
-    counts = counts_match(silver, gold)
-    rows = [counts.select(F.lit("counts_match").alias("check"), "table_name",
-                          F.when(F.col("passed"), 0).otherwise(1).cast("long").alias("violations"))]
-    fact = gold["fact_sales"]
-    rows.append(_count_row("required_columns", "fact_sales", fact, any_null(REQUIRED_COLUMNS["fact_sales"])))
-    rows.append(_count_row("positive_amount", "fact_sales", fact, F.col("Amount").isNull() | (F.col("Amount") <= 0)))
-    d = F.col("TxnDate")
-    rows.append(_count_row("txn_date_range", "fact_sales", fact,
-                           d.isNull() | (d < F.lit(EARLIEST_TXN_DATE)) | (d > F.lit(run_date))))
+def gold_report(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame], run_date: dt.date,
+                measured: Mapping[str, Mapping[str, int] | None] = {}) -> DataFrame:
+    """The gold gate's eleven rows. ``measured`` holds :func:`tally` by gold table, where they are known."""
+    rows = [counts_match(silver, gold).select(F.lit("counts_match").alias("check"), "table_name",
+                                              F.when(F.col("passed"), 0).otherwise(1).cast("long").alias("violations"))]
+    rows += _counted(gold, gold_rules(run_date), measured)
     rows.append(active_counts_match(silver, gold).select(
         F.lit("active_counts_match").alias("check"), F.lit("dim_customer").alias("table_name"),
         F.when(F.col("passed"), 0).otherwise(1).cast("long").alias("violations")))
-    fk = check_fk(fact, gold, allow_null=False)
+    fk = check_fk(gold["fact_sales"], gold, allow_null=False)
     for fk_col, dim_name in FACT_FKS:
         rows.append(_row("no_orphans", dim_name, fk.where(F.col("fk_column") == fk_col)))
     return _stack(rows)

@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,11 @@ def ingest_feed(target: DataFrame, delivery: DataFrame, feed: Feed, run_ts: dt.d
     return new_key_rows(target, stamped, feed.key), "increment"
 
 
+def measures(rules: dict[str, dict[str, Column]]) -> dict[str, list[Column]]:
+    """What to count of each table while it is written, so that its gate need not read it for row-level checks."""
+    return {table: quality.tally(checks) for table, checks in rules.items()}
+
+
 class DailyLoad:
     """Runs the daily load against a warehouse folder, for deliveries in
     ``data_dir``. ``first`` and ``last`` are the dates of the first and last
@@ -115,7 +120,7 @@ class DailyLoad:
         for feed in FEEDS:
             target = self.wh.read("bronze", feed.table, before=rkey)
             tables[feed.table] = ingest_feed(target, self.delivery(feed, run_ts), feed, run_ts)
-        self.wh.stage("bronze", rkey, tables)
+        self.wh.stage("bronze", rkey, tables, measures(quality.bronze_rules()))
 
     def bronze_tables(self, rkey: str) -> dict[str, DataFrame]:
         return {t: self.wh.read("bronze", t, upto=rkey) for t in BRONZE_TABLES}
@@ -140,23 +145,25 @@ class DailyLoad:
             "dim_store": (scd1_apply(prev["dim_store"], store_source(bronze["raw_stores"]), "dim_store", "StoreID",
                                      "StoreSK", start["dim_store"]), "full"),
         }
-        written = self.wh.write_folders("silver", rkey, dims)
+        counts = measures(quality.silver_rules())
+        written = self.wh.write_folders("silver", rkey, dims, counts)
         new_dims = {t: self.spark.read.schema(SILVER_SCHEMAS[t]).parquet(w["path"]) for t, w in written.items()}
         built = build_facts(latest_sales(bronze["raw_sales"]), new_dims["dim_customer"], new_dims["dim_product"],
                             new_dims["dim_store"])
         facts = fact_merge(prev["fact_sales"], self.accepted_facts(built, run_ts, run_date), start["fact_sales"])
-        written.update(self.wh.write_folders("silver", rkey, {"fact_sales": (facts, "full")}))
+        written.update(self.wh.write_folders("silver", rkey, {"fact_sales": (facts, "full")}, counts))
         self.wh.commit("silver", rkey, written)
 
     def accepted_facts(self, built: DataFrame, run_ts: dt.datetime, run_date: dt.date) -> DataFrame:
         """The built facts that enter ``fact_sales``: here all of them."""
         return built
 
-    def gold_stage(self, run_ts: dt.datetime) -> None:
+    def gold_stage(self, run_ts: dt.datetime, run_date: dt.date) -> None:
         """Copy the four silver tables to new gold folders (not yet visible)."""
         rkey = run_key(run_ts)
         silver = self.silver_tables(rkey)
-        self.wh.stage("gold", rkey, {t: (silver[t], "full") for t in SILVER_TABLES})
+        self.wh.stage("gold", rkey, {t: (silver[t], "full") for t in SILVER_TABLES},
+                      measures(quality.gold_rules(run_date)))
 
     def gold_staged(self, rkey: str) -> dict[str, DataFrame]:
         return {t: self.wh.read("gold", t, upto=rkey) for t in SILVER_TABLES}
@@ -172,15 +179,23 @@ class DailyLoad:
         self.wh.keep_report(layer, run_key(run_ts), rows)
         return rows
 
+    def _measured(self, layer: str, tables: tuple[str, ...], rkey: str) -> dict[str, dict[str, int] | None]:
+        return {t: self.wh.measured(layer, t, rkey) for t in tables}
+
     def bronze_gate(self, run_ts: dt.datetime) -> list[dict]:
-        return self._gate("bronze", quality.bronze_report(self.bronze_tables(run_key(run_ts))), run_ts)
+        rkey = run_key(run_ts)
+        report = quality.bronze_report(self.bronze_tables(rkey), self._measured("bronze", BRONZE_TABLES, rkey))
+        return self._gate("bronze", report, run_ts)
 
     def silver_gate(self, run_ts: dt.datetime) -> list[dict]:
-        return self._gate("silver", quality.silver_report(self.silver_tables(run_key(run_ts)), self.continuity), run_ts)
+        rkey = run_key(run_ts)
+        report = quality.silver_report(self.silver_tables(rkey), self.continuity, self._measured("silver", SILVER_TABLES, rkey))
+        return self._gate("silver", report, run_ts)
 
     def gold_gate(self, run_ts: dt.datetime, run_date: dt.date) -> list[dict]:
         rkey = run_key(run_ts)
-        report = quality.gold_report(self.silver_tables(rkey), self.gold_staged(rkey), run_date)
+        report = quality.gold_report(self.silver_tables(rkey), self.gold_staged(rkey), run_date,
+                                     self._measured("gold", ("fact_sales",), rkey))
         return self._gate("gold", report, run_ts)
 
     # ------------------------------------------------------------ runs
@@ -212,7 +227,7 @@ class DailyLoad:
                 result.stopped_at = "silver"
                 return result
         if gold:
-            self.gold_stage(run_ts)
+            self.gold_stage(run_ts, run_date)
             if gates:
                 rows = self.gold_gate(run_ts, run_date)
                 result.report += rows
@@ -254,7 +269,8 @@ class DailyLoad:
         if [ts for ts in bronze_gate_passes(self.spark, self.data_dir, self.schedule) if ts <= earlier[-1][0]]:
             return False
         state = AsOf(self.spark, self.data_dir, self.schedule, earlier[-1][1])
-        self.wh.stage("bronze", run_key(state.run_ts), {t: (state.bronze(t), "full") for t in BRONZE_TABLES})
+        self.wh.stage("bronze", run_key(state.run_ts), {t: (state.bronze(t), "full") for t in BRONZE_TABLES},
+                      measures(quality.bronze_rules()))
         return True
 
     def bring_to(self, before_date: dt.date) -> None:
@@ -326,7 +342,7 @@ class LandingLoad(DailyLoad):
                                           read_deliveries(self.spark, self.data_dir, feed, names=names), feed, run_ts)
                   for feed, names in new.items() if names}
         if tables:
-            written = self.wh.write_folders("bronze", rkey, tables)
+            written = self.wh.write_folders("bronze", rkey, tables, measures(quality.bronze_rules()))
             self.wh.commit("bronze", rkey, {feed.table: written[feed.table] | {"files": names}
                                             for feed, names in new.items() if names})
 
@@ -338,7 +354,7 @@ class LandingLoad(DailyLoad):
         steps = dict(zip(LANDING_TASKS, (
             lambda: run_retention(self.spark, self.zones), lambda: self.bronze_ingest(run_ts), lambda: self.bronze_gate(run_ts),
             lambda: self.silver_build(run_ts, run_date), lambda: self.silver_gate(run_ts),
-            lambda: self.gold_stage(run_ts), lambda: self.gold_gate(run_ts, run_date))))
+            lambda: self.gold_stage(run_ts, run_date), lambda: self.gold_gate(run_ts, run_date))))
         error = None
         for task, step in steps.items():
             if error:

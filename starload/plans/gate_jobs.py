@@ -17,8 +17,6 @@ from starload.sources.deliveries import LAST_RUN_DATE
 from starload.sources.warehouse import Warehouse, run_key, scratch_dir
 
 DEFAULT_RUN = str(LAST_RUN_DATE)
-KEYS = {"raw_customers": "CustomerID", "raw_products": "ProductID", "raw_stores": "StoreID",
-        "raw_sales": "TransactionID"}
 
 
 def _state(spark: SparkSession, data_dir: str, run_date: str) -> AsOf:
@@ -41,7 +39,7 @@ def _staged_gold(spark: SparkSession, data_dir: str, run_date: str) -> tuple[Dai
     state = _state(spark, data_dir, run_date)
     load = DailyLoad(spark, data_dir, scratch_dir(spark, "gold_gate"), state.schedule)
     load.wh.stage("silver", run_key(state.run_ts), {t: (df, "full") for t, df in state.silver().items()})
-    load.gold_stage(state.run_ts)
+    load.gold_stage(state.run_ts, state.run_date)
     return load, state
 
 
@@ -56,7 +54,7 @@ def check_key_not_null(spark: SparkSession, data_dir: str, run_date: str = DEFAU
     state = _state(spark, data_dir, run_date)
     parts = [state.bronze(t).agg(F.count_if(F.col(k).isNull()).cast("long").alias("null_rows"))
              .select(F.lit("bronze").alias("layer"), F.lit(t).alias("table_name"), F.lit(k).alias("column_name"),
-                     "null_rows") for t, k in KEYS.items()]
+                     "null_rows") for t, k in quality.RAW_KEYS.items()]
     silver = state.silver()
     for t, (sk, _) in quality.DIM_KEYS.items():
         parts.append(silver[t].agg(F.count_if(F.col(sk).isNull()).cast("long").alias("null_rows")).select(
@@ -67,7 +65,7 @@ def check_key_not_null(spark: SparkSession, data_dir: str, run_date: str = DEFAU
 
 def check_ingested_at(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     bronze = _bronze(_state(spark, data_dir, run_date))
-    stacked = _stack([df.where(F.col("ingested_at").isNull()).select(F.col(KEYS[t]).alias("k"))
+    stacked = _stack([df.where(F.col("ingested_at").isNull()).select(F.col(quality.RAW_KEYS[t]).alias("k"))
                       for t, df in bronze.items()])
     return stacked.agg(F.count(F.lit(1)).alias("null_rows")).withColumn("passed", F.col("null_rows") == 0)
 

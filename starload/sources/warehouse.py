@@ -21,11 +21,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
@@ -113,30 +113,36 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
 
-    def stage(self, layer: str, rkey: str, tables: dict[str, tuple[DataFrame, str]]) -> dict[str, str]:
+    def stage(self, layer: str, rkey: str, tables: dict[str, tuple[DataFrame, str]],
+              measures: Mapping[str, list[Column]] = {}) -> dict[str, str]:
         """Write each table to a new folder and commit them together.
 
         ``tables`` maps a table name to (rows, mode), mode 'full' or
         'increment'. Returns the written paths.
         """
-        written = self.write_folders(layer, rkey, tables)
+        written = self.write_folders(layer, rkey, tables, measures)
         self.commit(layer, rkey, written)
         return {t: w["path"] for t, w in written.items()}
 
-    def write_folders(self, layer: str, rkey: str, tables: dict[str, tuple[DataFrame, str]]) -> dict[str, dict]:
+    def write_folders(self, layer: str, rkey: str, tables: dict[str, tuple[DataFrame, str]],
+                      measures: Mapping[str, list[Column]] = {}) -> dict[str, dict]:
         """Write each table to a new folder. The writes are independent Spark
-        jobs, submitted together so they share the cluster."""
-        written = {name: {"path": f"{self.root}/{layer}/{name}/{rkey}-{uuid.uuid4().hex[:12]}", "mode": mode}
-                   for name, (_, mode) in tables.items()}
-        if len(tables) == 1:
-            (name, (df, _)), = tables.items()
-            df.write.parquet(written[name]["path"])
-            return written
+        jobs, submitted together so they share the cluster.
+
+        ``measures`` names counts to take of a table's rows on their way to the
+        files. Spark adds up each written part once, however often its task ran."""
+        def write(name: str) -> dict:
+            rows, mode = tables[name]
+            entry = {"path": f"{self.root}/{layer}/{name}/{rkey}-{uuid.uuid4().hex[:12]}", "mode": mode}
+            if name not in measures:
+                rows.write.parquet(entry["path"])
+                return entry
+            seen = Observation()
+            rows.observe(seen, *measures[name]).write.parquet(entry["path"])
+            return entry | {"measured": seen.get}
+
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = [pool.submit(df.write.parquet, written[name]["path"]) for name, (df, _) in tables.items()]
-            for f in futures:
-                f.result()
-        return written
+            return dict(zip(tables, pool.map(write, tables)))
 
     def commit(self, layer: str, rkey: str, written: dict[str, dict], kind: str = "stage") -> None:
         self._append_log(Commit(self._next_seq(), rkey, kind, layer, written))
@@ -204,17 +210,26 @@ class Warehouse:
             newest[c.run_key] = c.tables[table]
         return sorted(newest.items())
 
+    def _parts(self, layer: str, table: str, upto: str | None, before: str | None = None) -> list[dict]:
+        """The newest whole copy of the table, plus every increment committed after it."""
+        entries = [e for _, e in self._entries(layer, table, upto, before)]
+        return entries[max((i for i, e in enumerate(entries) if e["mode"] == "full"), default=0):]
+
     def read(self, layer: str, table: str, upto: str | None = None, before: str | None = None) -> DataFrame:
         """The table as committed by the newest run at or before ``upto``
         (or strictly before ``before``); empty when nothing is committed."""
         schema = self.schemas[layer][table]
-        entries = self._entries(layer, table, upto, before)
-        if not entries:
+        parts = self._parts(layer, table, upto, before)
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        # The newest whole copy, plus every increment committed after it.
-        start = max((i for i, (_, e) in enumerate(entries) if e["mode"] == "full"), default=0)
-        paths = [e["path"] for _, e in entries[start:]]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[e["path"] for e in parts])
+
+    def measured(self, layer: str, table: str, upto: str) -> dict[str, int] | None:
+        """The counts taken while the table was written, as of ``upto``; None if a part of it was not measured."""
+        parts = [e.get("measured") for e in self._parts(layer, table, upto)]
+        if not parts or not all(parts):
+            return None
+        return {name: sum(part[name] for part in parts) for name in parts[-1]}
 
     def published_key(self, layer: str, before: str | None = None) -> str | None:
         keys = [c.run_key for c in self.commits if c.kind == "publish" and c.layer == layer
@@ -236,12 +251,11 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             key = (self.published_key(layer) or SETUP_KEY) if layer == "gold" else None
             for table, schema in self.schemas[layer].items():
-                entries = self._entries(layer, table, key, None)
-                if not entries:
+                parts = self._parts(layer, table, key)
+                if not parts:
                     continue
-                start = max((i for i, (_, e) in enumerate(entries) if e["mode"] == "full"), default=0)
                 cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-                body = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{e['path']}`" for _, e in entries[start:])
+                body = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{e['path']}`" for e in parts)
                 self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {body}")
 
     def staged_keys(self, layer: str) -> list[str]:
