@@ -140,10 +140,12 @@ def judged(docs: DataFrame, text: str = "text", min_group: int = 50) -> DataFram
     groups adaptive execution splits.
     """
     limits = written(learnt_limits(docs, text, min_group), "quality-limits")
-    ratios = _ratios()
-    within = ((ratios["symbols_per_word"] <= F.col("symbols_per_word_max"))
-              & (ratios["dup_line_share"] <= F.col("dup_line_share_max"))
-              & ratios["mean_word_length"].between(F.col("mean_word_length_min"), F.col("mean_word_length_max")))
+    # In one column, so that documents may have columns named like a limit.
+    limits = limits.select("__lang", "__source", F.struct("*").alias("__limits"))
+    ratios, limit = _ratios(), F.col("__limits")
+    within = ((ratios["symbols_per_word"] <= limit["symbols_per_word_max"])
+              & (ratios["dup_line_share"] <= limit["dup_line_share_max"])
+              & ratios["mean_word_length"].between(limit["mean_word_length_min"], limit["mean_word_length_max"]))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     rows = measured(docs.withColumns({"__l": F.col("lang"), "__s": F.col("source")}), text)
