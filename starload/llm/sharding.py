@@ -89,10 +89,14 @@ def block_sizes(rows: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sharded(df: DataFrame, shards: int, seed: int = 1) -> DataFrame:
-    """``df`` with ``shard`` (from 0) and ``slot``, the place in the shard."""
+    """``df`` with ``shard`` (from 0) and ``slot``, the place in the shard,
+    replacing columns of those names. A rerun over the same files with the same
+    seed gives every row the same place."""
     spark = df.sparkSession
     rows = written(df.select(F.struct(*df.columns).alias("row")), "shuffle")
-    placed = rows.select("row", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("i"))
+    # Written file names hold the number of their part and a random name of the write, which must not decide.
+    part = F.regexp_replace("_metadata.file_name", "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    placed = rows.select("row", part.alias("file"), F.col("_metadata.row_index").alias("i"))
     parts = (placed.groupBy("file", F.floor(F.col("i") / UNIT).alias("unit")).agg(F.count(F.lit(1)).alias("n"))
              .orderBy("file", "unit").collect())  # one row for 100,000 rows of the table
     before = np.concatenate([[0], np.cumsum([p.n for p in parts], dtype=np.int64)])
@@ -127,4 +131,5 @@ def sharded(df: DataFrame, shards: int, seed: int = 1) -> DataFrame:
         list(zip(range(len(size)), shard.tolist(), start.tolist())), "block long, shard int, start long")
     local = Window.partitionBy("block").orderBy(F.xxhash64("file", "i", F.lit(seed)), "file", "i")
     return (sent.withColumn("rank", F.row_number().over(local) - 1).join(F.broadcast(blocks), "block")
-            .select("row.*", "shard", (F.col("start") + F.col("rank")).alias("slot")))
+            .select(*[F.col("row")[c].alias(c) for c in df.columns if c.lower() not in ("shard", "slot")],
+                    "shard", (F.col("start") + F.col("rank")).alias("slot")))
