@@ -94,12 +94,10 @@ class Warehouse:
     # ------------------------------------------------------------ log
 
     def _read_log(self) -> list[Commit]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except Exception as exc:  # a new warehouse has no log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        log = self.spark._jvm.org.apache.hadoop.fs.Path(self.log_path)
+        if not log.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(log):
+            return []  # a new warehouse
+        rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
         commits = [Commit(r.seq, r.run_key, r.kind, r.layer, json.loads(r.tables)) for r in rows]
         return sorted(commits, key=lambda c: c.seq)
 
