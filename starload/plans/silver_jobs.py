@@ -243,8 +243,13 @@ def gold_silver_reconcile(spark: SparkSession, data_dir: str, run_date: str = DE
     as multisets of whole rows (NULL equal to NULL)."""
     state = AsOf(spark, data_dir, run_date=run_date)
     prev = state.previous()
-    silver = state.silver()
-    gold = prev.silver() if prev is not None else {t: _empty(spark, t) for t in SILVER_TABLES}
+    dims = SILVER_TABLES[:3]
+    silver = dict(zip(dims, state.dims))
+    gold = dict(zip(dims, prev.dims)) if prev is not None else {t: _empty(spark, t) for t in dims}
+    # Facts that are the same in both cancel out, so only the others are compared.
+    restated = state.restated_facts()
+    silver["fact_sales"] = restated.select("new.*")
+    gold["fact_sales"] = restated.where(F.col("old").isNotNull()).select("old.*")
     counts = {t: {"only_in_silver": silver[t].exceptAll(gold[t]).agg(F.count(F.lit(1)).alias("rows")),
                   "only_in_gold": gold[t].exceptAll(silver[t]).agg(F.count(F.lit(1)).alias("rows"))}
               for t in SILVER_TABLES}

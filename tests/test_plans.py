@@ -4,8 +4,10 @@ partial top-1 per key."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload.operators.dimensions import latest_sales
+from starload.operators.keys import assign_keys, keys_from_rank, spread_by_bucket, with_rank
 from starload.plans.asof import AsOf
 from starload.sources.deliveries import lines_loaded
 from starload.sources.feeds import SALES
@@ -42,3 +44,22 @@ def test_single_run_reads_push_the_file_filter_to_the_scan(spark, state):
     df = lines_loaded(spark, state.data_dir, SALES, state.schedule, only_ts=run_ts)
     text = plan(df, "formatted")
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file," in text
+
+
+def test_sales_are_picked_and_ranked_in_one_shuffle(state):
+    assert plan(state._rank_sales()).count("Exchange hashpartitioning") == 1
+
+
+def test_ranks_become_the_assigned_keys(spark):
+    rows = spark.range(300).select((F.col("id") * 40_000 % 1_999_993).cast("int").alias("key"), (F.col("id") % 3).alias("run"))
+    ranked = with_rank(spread_by_bucket(rows, "key"), "key", "run")
+    found = {(r.key, r.sk) for r in keys_from_rank(ranked, "sk", "key", "run").collect()}
+    assert found == {(r.key, r.sk) for r in assign_keys(rows, "sk", "key", run_col="run").collect()}
+
+
+def test_restated_facts_are_the_difference_between_two_runs(state):
+    restated, before = state.restated_facts(), AsOf(state.spark, state.data_dir, run_date="2024-03-18")
+    new, old = state.fact_sales(), before.fact_sales()
+    assert restated.count() > 0
+    assert set(restated.select("new.*").collect()) == set(new.exceptAll(old).collect())
+    assert set(restated.where("old IS NOT NULL").select("old.*").collect()) == set(old.exceptAll(new).collect())
