@@ -55,9 +55,8 @@ def check_key_not_null(spark: SparkSession, data_dir: str, run_date: str = DEFAU
     parts = [state.bronze(t).agg(F.count_if(F.col(k).isNull()).cast("long").alias("null_rows"))
              .select(F.lit("bronze").alias("layer"), F.lit(t).alias("table_name"), F.lit(k).alias("column_name"),
                      "null_rows") for t, k in quality.RAW_KEYS.items()]
-    silver = state.silver()
     for t, (sk, _) in quality.DIM_KEYS.items():
-        parts.append(silver[t].agg(F.count_if(F.col(sk).isNull()).cast("long").alias("null_rows")).select(
+        parts.append(getattr(state, t)().agg(F.count_if(F.col(sk).isNull()).cast("long").alias("null_rows")).select(
             F.lit("silver").alias("layer"), F.lit(t).alias("table_name"), F.lit(sk).alias("column_name"),
             "null_rows"))
     return _stack(parts).withColumn("passed", F.col("null_rows") == 0)
