@@ -143,10 +143,10 @@ def _fact_pair(spark: SparkSession, data_dir: str, run_date: str) -> tuple[DataF
 
 def fact_customer_repoint(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """Facts whose CustomerSK changed between the previous run and this one."""
-    old, new = _fact_pair(spark, data_dir, run_date)
-    return (old.select("TransactionID", F.col("CustomerSK").alias("old_customer_sk"))
-            .join(new.select("TransactionID", F.col("CustomerSK").alias("new_customer_sk")), "TransactionID")
-            .where(~F.col("old_customer_sk").eqNullSafe(F.col("new_customer_sk"))))
+    facts = AsOf(spark, data_dir, run_date=run_date).restated_facts().where(F.col("old").isNotNull())
+    return facts.select(F.col("new.TransactionID").alias("TransactionID"), F.col("old.CustomerSK").alias("old_customer_sk"),
+                        F.col("new.CustomerSK").alias("new_customer_sk")).where(
+        ~F.col("old_customer_sk").eqNullSafe(F.col("new_customer_sk")))
 
 
 RESTATED = ("CustomerSK", "ProductSK", "StoreSK", "Quantity", "Amount", "TxnDate")
