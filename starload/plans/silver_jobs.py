@@ -136,11 +136,6 @@ def fact_merge(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN)
     return _write_one(spark, state, "fact_sales", merged, "fact_sales")
 
 
-def _fact_pair(spark: SparkSession, data_dir: str, run_date: str) -> tuple[DataFrame, DataFrame]:
-    state = AsOf(spark, data_dir, run_date=run_date)
-    return _before(spark, state, "fact_sales"), state.fact_sales()
-
-
 def fact_customer_repoint(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """Facts whose CustomerSK changed between the previous run and this one."""
     facts = AsOf(spark, data_dir, run_date=run_date).restated_facts().where(F.col("old").isNotNull())
@@ -154,15 +149,13 @@ RESTATED = ("CustomerSK", "ProductSK", "StoreSK", "Quantity", "Amount", "TxnDate
 
 def fact_restatement_diff(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """Every fact value a run restated, one row per transaction and column, as text."""
-    old, new = _fact_pair(spark, data_dir, run_date)
-    o = old.select("TransactionID", *[F.col(c).alias(f"o_{c}") for c in RESTATED])
-    n = new.select("TransactionID", *[F.col(c).alias(f"n_{c}") for c in RESTATED])
+    facts = AsOf(spark, data_dir, run_date=run_date).restated_facts().where(F.col("old").isNotNull())
     cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"o_{c}").cast("string").alias("old_value"),
-                 F.col(f"n_{c}").cast("string").alias("new_value"),
-                 (~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))).alias("differs"))
+        F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").cast("string").alias("old_value"),
+                 F.col(f"new.{c}").cast("string").alias("new_value"),
+                 (~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))).alias("differs"))
         for c in RESTATED])
-    return (o.join(n, "TransactionID").select("TransactionID", F.explode(cells).alias("c"))
+    return (facts.select(F.col("new.TransactionID").alias("TransactionID"), F.explode(cells).alias("c"))
             .where(F.col("c.differs"))
             .select("TransactionID", "c.column_name", "c.old_value", "c.new_value"))
 
