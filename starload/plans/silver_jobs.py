@@ -164,8 +164,7 @@ def orphan_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts after the last run that no dimension row resolves, per dimension
     and unresolved source id, with the earliest transaction date."""
     state = AsOf(spark, data_dir)
-    sales = state.latest_sales().select("TransactionID", "CustomerID", "ProductID", "StoreID")
-    facts = state.fact_sales().join(sales, "TransactionID")
+    facts = state.numbered_facts("CustomerID", "ProductID", "StoreID")
     cells = F.array(*[
         F.struct(F.lit(dim).alias("dimension"), F.col(src).alias("source_id"), F.col(sk).isNull().alias("orphan"))
         for dim, src, sk in (("customer", "CustomerID", "CustomerSK"), ("product", "ProductID", "ProductSK"),

@@ -2,6 +2,7 @@
 partial top-1 per key."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from starload.operators.dimensions import latest_sales
 from starload.operators.keys import assign_keys, keys_from_rank, spread_by_bucket, with_rank
 from starload.plans.asof import AsOf
+from starload.plans.silver_jobs import orphan_sales_report
 from starload.sources.deliveries import lines_loaded
 from starload.sources.feeds import SALES
 
@@ -63,3 +65,9 @@ def test_restated_facts_are_the_difference_between_two_runs(state):
     assert restated.count() > 0
     assert set(restated.select("new.*").collect()) == set(new.exceptAll(old).collect())
     assert set(restated.where("old IS NOT NULL").select("old.*").collect()) == set(old.exceptAll(new).collect())
+
+
+@pytest.mark.parametrize("job, key", [(orphan_sales_report, "TransactionID")])
+def test_reports_look_up_the_customer_of_a_sale_once(state, job, key):
+    joined = re.findall(r"Join \[(\w+)#", plan(job(state.spark, state.data_dir)))
+    assert "CustomerID" in joined and key not in joined
