@@ -222,7 +222,7 @@ def gold_publish(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN
     state = AsOf(spark, data_dir, run_date=run_date)
     load = DailyLoad(spark, data_dir, root or scratch_dir(spark, "gold_publish"), state.schedule)
     rkey = run_key(state.run_ts)
-    load.wh.stage("silver", rkey, {t: (df, "full") for t, df in state.silver().items()})
+    load.wh.commit("silver", rkey, state.silver_folders())
     load.gold_stage(state.run_ts, state.run_date)
     report = load.gold_gate(state.run_ts, state.run_date)
     if all(r["passed"] for r in report):
