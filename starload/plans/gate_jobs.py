@@ -38,7 +38,7 @@ def _staged_gold(spark: SparkSession, data_dir: str, run_date: str) -> tuple[Dai
     """A scratch warehouse with the run's silver committed and its gold staged."""
     state = _state(spark, data_dir, run_date)
     load = DailyLoad(spark, data_dir, scratch_dir(spark, "gold_gate"), state.schedule)
-    load.wh.stage("silver", run_key(state.run_ts), {t: (df, "full") for t, df in state.silver().items()})
+    load.wh.commit("silver", run_key(state.run_ts), state.silver_folders())
     load.gold_stage(state.run_ts, state.run_date)
     return load, state
 
