@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import amount, nulls_last_key
-from starload.operators.dimensions import SILVER_SCHEMAS
+from starload.operators.dimensions import build_facts, conform
 from starload.operators.rows import latest_per_key
 from starload.plans.asof import AsOf
 from starload.sources.deliveries import LAST_RUN_DATE
@@ -22,25 +22,23 @@ from starload.sources.feeds import PRODUCTS, SALES, read_feed, typed, with_deliv
 PADDING = " \t\u00a0"
 
 
-def valid_versions(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """``CustomerSK`` for each CustomerID and TxnDate in ``sales`` that a version covers.
+def all_versions(dim_customer: DataFrame) -> DataFrame:
+    """One row for each customer, with all versions in ``CustomerSK``: one for each run at most.
 
-    The ranges are matched with distinct customers and dates only. Whoever
-    joins the result joins on both, so a customer with very many sales is
-    spread over their dates."""
-    days = sales.select("CustomerID", "TxnDate").where(F.col("CustomerID").isNotNull() & F.col("TxnDate").isNotNull()).distinct()
-    versions = dim_customer.where(F.col("CustomerID").isNotNull()).select("CustomerID", "CustomerSK", "StartDate", "EndDate")
-    return (days.join(versions, "CustomerID").where(F.col("TxnDate").between(F.col("StartDate"), F.col("EndDate")))
-            .select("CustomerID", "TxnDate", "CustomerSK"))
+    A sale then meets its customer once, whatever its date, and the sales of a
+    customer who has very many can be split between tasks."""
+    return dim_customer.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(
+        F.collect_list(F.struct("StartDate", "EndDate", "CustomerSK")).alias("CustomerSK"), F.lit(1).alias("IsActive"))
 
 
 def fact_point_in_time(spark: SparkSession, data_dir: str, run_date: str = str(LAST_RUN_DATE)) -> DataFrame:
     """``fact_sales`` after ``run_date`` with the customer version that was
     valid on each sale's date instead of the current one; NULL where none was."""
     state = AsOf(spark, data_dir, run_date=run_date)
-    facts = state.fact_sales().drop("CustomerSK").join(state.latest_sales().select("TransactionID", "CustomerID"), "TransactionID")
-    return facts.join(valid_versions(facts, state.dim_customer()), ["CustomerID", "TxnDate"], "left").select(
-        *SILVER_SCHEMAS["fact_sales"].names)
+    facts = build_facts(state.numbered_sales(), all_versions(state.dim_customer()), state.dim_product(), state.dim_store(),
+                        keep=("SalesSK",))
+    valid = F.filter("CustomerSK", lambda v: F.col("TxnDate").between(v["StartDate"], v["EndDate"]))
+    return conform(facts.withColumn("CustomerSK", F.get(valid, F.lit(0))["CustomerSK"]), "fact_sales")
 
 
 def star_sales_report(spark: SparkSession, data_dir: str, run_date: str = str(LAST_RUN_DATE)) -> DataFrame:
