@@ -45,12 +45,12 @@ def star_sales_report(spark: SparkSession, data_dir: str, run_date: str = str(LA
     """Facts, units, revenue and buying customers by month, region and
     category, whose spellings are brought together. Facts are first summed for
     each customer of a group, then the customers are counted with the sums."""
-    star = AsOf(spark, data_dir, run_date=run_date).silver()
+    state = AsOf(spark, data_dir, run_date=run_date)
     plain = lambda c: F.btrim(F.lower(c), F.lit(PADDING))
-    rows = (star["fact_sales"]
-            .join(star["dim_store"].select("StoreSK", plain("Region").alias("region")), "StoreSK", "left")
-            .join(star["dim_product"].select("ProductSK", plain("Category").alias("category")), "ProductSK", "left")
-            .join(star["dim_customer"].select("CustomerSK", "CustomerID"), "CustomerSK", "left"))
+    rows = (state.numbered_facts("CustomerID")
+            .withColumn("CustomerID", F.when(F.col("CustomerSK").isNotNull(), F.col("CustomerID")))
+            .join(state.dim_store().select("StoreSK", plain("Region").alias("region")), "StoreSK", "left")
+            .join(state.dim_product().select("ProductSK", plain("Category").alias("category")), "ProductSK", "left"))
     group = [F.trunc("TxnDate", "month").alias("month"), "region", "category"]
     per_customer = rows.groupBy(*group, "CustomerID").agg(
         F.count(F.lit(1)).alias("n"), F.sum("Quantity").alias("units"), F.sum("Amount").alias("revenue"))

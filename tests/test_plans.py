@@ -11,7 +11,7 @@ from starload.operators.dimensions import latest_sales
 from starload.operators.keys import assign_keys, keys_from_rank, spread_by_bucket, with_rank
 from starload.plans.asof import AsOf
 from starload.plans.lineage import fact_lineage
-from starload.plans.sales_reports import fact_point_in_time
+from starload.plans.sales_reports import fact_point_in_time, star_sales_report
 from starload.plans.silver_jobs import orphan_sales_report
 from starload.sources.deliveries import lines_loaded
 from starload.sources.feeds import SALES
@@ -69,7 +69,8 @@ def test_restated_facts_are_the_difference_between_two_runs(state):
     assert set(restated.where("old IS NOT NULL").select("old.*").collect()) == set(old.exceptAll(new).collect())
 
 
-@pytest.mark.parametrize("job, key", [(orphan_sales_report, "TransactionID"), (fact_point_in_time, "TransactionID"), (fact_lineage, "CustomerSK")])
+@pytest.mark.parametrize("job, key", [(orphan_sales_report, "TransactionID"), (fact_point_in_time, "TransactionID"),
+                                      (fact_lineage, "CustomerSK"), (star_sales_report, "CustomerSK")])
 def test_reports_look_up_the_customer_of_a_sale_once(state, job, key):
     joined = re.findall(r"Join \[(\w+)#", plan(job(state.spark, state.data_dir)))
     assert "CustomerID" in joined and key not in joined
