@@ -69,6 +69,7 @@ def last_reported_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = typed(with_delivery_ts(read_feed(spark, data_dir, PRODUCTS)), PRODUCTS, keep=("delivery_ts",)).where(
         F.col("ProductID").isNotNull() & F.col("UnitPrice").isNotNull())
     last_price = latest_per_key(prices, ["ProductID"], [newest, F.col("UnitPrice").asc()]).select("ProductID", "UnitPrice")
-    loaded = AsOf(spark, data_dir, run_date=LAST_RUN_DATE).fact_sales().select("TransactionID", F.col("Amount").alias("loaded_amount"))
-    return sales.join(last_price, "ProductID", "left").join(loaded, "TransactionID", "left").select(
+    loaded = AsOf(spark, data_dir, run_date=LAST_RUN_DATE).fact_build().select("TransactionID", F.col("Amount").alias("loaded_amount"))
+    # By transaction first: the sales are dealt by it already.
+    return sales.join(loaded, "TransactionID", "left").join(last_price, "ProductID", "left").select(
         "TransactionID", "ProductID", "Quantity", "UnitPrice", amount("Quantity", "UnitPrice").alias("Amount"), "loaded_amount")
