@@ -66,3 +66,19 @@ def test_warehouse_increments_add_up(spark, tmp_dir):
     wh.stage("bronze", "r2", {"t": (spark.createDataFrame([(22,)], "k int"), "increment")})  # a repeated run
     assert sorted(r.k for r in wh.read("bronze", "t").collect()) == [0, 0, 1, 1, 3, 3, 22]
     assert sorted(r.k for r in wh.read("bronze", "t", before="r2").collect()) == [0, 0, 1, 1]
+
+
+def test_a_commit_is_kept_without_a_spark_job(spark, tmp_dir):
+    from starload.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{tmp_dir}/wh", {})
+    row = {"check": "fk_resolves", "table_name": "dim_störe", "violations": 2, "passed": False}
+    spark.sparkContext.setJobGroup("commit", "commit")
+    wh.keep_report("silver", "r1", [row])
+    wh.publish("gold", "r1")
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("commit")) == []
+    spark.sparkContext.setJobGroup("other", "other")
+    with open(f"{tmp_dir}/wh/_commits/_000000003-cut.json", "w") as file:
+        file.write('{"seq": 3, "run_')  # a commit that was cut off while it was written
+    later = Warehouse(spark, f"{tmp_dir}/wh", {})
+    assert later.commits == wh.commits and later.reports() == [("r1", "silver", [row])]
