@@ -1,6 +1,7 @@
 """Lineage, withdrawal of deliveries and the change feed. All rows are made up for the tests."""
 
 import datetime as dt
+from glob import glob
 
 import pytest
 
@@ -8,9 +9,10 @@ from feeds_fixture import stamp, write_feeds
 from starload.operators.dimensions import SILVER_TABLES
 from starload.plans.change_feed import ChangeFeedLoad, gold_change_feed
 from starload.plans.daily import DailyLoad
-from starload.plans.lineage import delivery_withdrawal, fact_lineage, withdraw
+from starload.plans.lineage import delivery_withdrawal, fact_lineage, loaded_warehouse, withdraw
 from starload.sources.deliveries import daily_schedule
 from starload.sources.feeds import FEEDS
+from starload.sources.warehouse import checkpoint_root
 
 C, P, S, T = (lambda n, x=x: stamp(x, f"{n:02}022024") for x in (
     "customers_src", "products_src", "stores_src", "sales_transactions_src"))
@@ -86,3 +88,10 @@ def test_change_feed_equals_that_of_the_load(spark, tmp_dir):
     derived = ChangeFeedLoad(spark, feeds, f"{tmp_dir}/derived", load.schedule)
     for table in SILVER_TABLES:
         assert sorted(map(str, derived.changes(table).collect())) == sorted(map(str, load.changes(table).collect()))
+
+
+def test_bronze_is_written_to_the_warehouse_only(spark, feeds, tmp_dir):
+    copies = lambda: glob(f"{checkpoint_root(spark).removeprefix('file:')}/raw_*")
+    before = copies()
+    withdraw(loaded_warehouse(spark, feeds, tmp_dir, "2024-02-04"), "2024-02-02")
+    assert copies() == before
