@@ -76,6 +76,14 @@ def test_foreign_keys(spark):
     assert quality.check_fk(expired_sk, dims, allow_null=False).count() == 0
 
 
+def test_facts_meet_a_dimension_only_if_a_key_is_unknown(spark):
+    dims = {t: spark.createDataFrame([(1,)], f"{sk} bigint") for t, (sk, _) in quality.DIM_KEYS.items()}
+    joins = lambda keys: quality.check_fk(facts(spark, [(4, Decimal("10")), (2, Decimal("5"))], keys=keys), dims, allow_null=False)._jdf.queryExecution(
+        ).optimizedPlan().toString().count("Join LeftSemi")
+    assert joins(((1, 1, 1), (None, 1, 1))) == 0
+    assert joins(((99, 1, 1), (None, 1, 1))) == 1
+
+
 def test_txn_date_range_bounds(spark):
     run = dt.date(2024, 3, 1)
     bad = facts(spark, [(1, Decimal("1")), (1, Decimal("1"))], dates=(dt.date(2019, 12, 31), dt.date(2024, 3, 2)))
