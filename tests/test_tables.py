@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.plans.asof import AsOf
-from starload.plans.daily import BRONZE_TABLES, DailyLoad
+from starload.plans.daily import BRONZE_TABLES, SCHEMAS, DailyLoad
 from starload.plans.feeds_report import delivery_load_log
-from starload.sources.warehouse import run_key
+from starload.sources.warehouse import Warehouse, run_key
 
 
 def folder(data_root, name):
@@ -56,3 +56,9 @@ def test_load_log_supersedes_corrections(spark, data_root):
     assert per_run.where(F.col("count") > 1).count() == 0
     late = log.where(F.hour("delivery_ts") == 11)
     assert {r.status for r in late.collect()} == {"superseded"}
+
+
+def test_tables_are_written_with_the_dense_codec(spark, tmp_dir):
+    stores = spark.createDataFrame([(1, 100, "Main", "North")], SCHEMAS["gold"]["dim_store"])
+    folder = Warehouse(spark, tmp_dir, SCHEMAS).stage("gold", "20240201T060000", {"dim_store": (stores, "full")})["dim_store"]
+    assert any(name.endswith(".zstd.parquet") for name in os.listdir(folder))
