@@ -131,8 +131,9 @@ def fact_build(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN)
 def fact_merge(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN) -> DataFrame:
     """fact_sales after the previous run, upserted with this run's built facts."""
     state = AsOf(spark, data_dir, run_date=run_date)
-    fact = _before(spark, state, "fact_sales")
-    merged = merge_facts(fact, state.fact_build(), next_key(fact, "SalesSK"))
+    # Built facts that equal the ones there would change nothing, so they are left out of the merge.
+    fact, built = state.facts_before()
+    merged = merge_facts(fact, built, next_key(fact, "SalesSK"))
     return _write_one(spark, state, "fact_sales", merged, "fact_sales")
 
 

@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.dimensions import latest_sales
-from starload.operators.keys import assign_keys, keys_from_rank, spread_by_bucket, with_rank
+from starload.operators.dimensions import fact_merge, latest_sales
+from starload.operators.keys import assign_keys, keys_from_rank, next_key, spread_by_bucket, with_rank
 from starload.plans.asof import AsOf
 from starload.plans.lineage import fact_lineage
 from starload.plans.sales_reports import fact_point_in_time, star_sales_report
@@ -69,6 +69,18 @@ def test_restated_facts_are_the_difference_between_two_runs(state):
     assert set(restated.where("old IS NOT NULL").select("old.*").collect()) == set(old.exceptAll(new).collect())
 
 
+def test_merging_the_changed_facts_gives_all_facts(state):
+    before, changed = state.facts_before()
+    assert 0 < changed.count() < before.count()
+    merged = fact_merge(before, changed, next_key(before, "SalesSK"))
+    assert sorted(merged.collect()) == sorted(state.fact_sales().collect())
+
+
+def test_sales_move_to_their_customers_with_parsed_dates(state):
+    text = state.fact_build()._jdf.queryExecution().optimizedPlan().toString()
+    assert text.rindex("AS TxnDate") > text.rindex("Join LeftOuter")
+
+
 @pytest.mark.parametrize("job, key", [(orphan_sales_report, "TransactionID"), (fact_point_in_time, "TransactionID"),
                                       (fact_lineage, "CustomerSK"), (star_sales_report, "CustomerSK")])
 def test_reports_look_up_the_customer_of_a_sale_once(state, job, key):
