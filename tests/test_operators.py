@@ -24,6 +24,14 @@ def test_insert_only_keeps_repeats_of_new_keys_and_ignores_known(spark):
     assert got == sorted([(2, "a", "b"), (2, "a", "b"), (None, "n", "n")], key=str)
 
 
+def test_insert_only_does_not_shuffle_the_keys_of_a_large_table(spark, tmp_dir):
+    spark.range(3_000_000).selectExpr("CAST(hash(id) AS INT) AS k", "'x' AS a", "'y' AS b").write.parquet(f"{tmp_dir}/loaded")
+    spark.createDataFrame([(1, "new", "n")], SCHEMA).write.parquet(f"{tmp_dir}/delivery")
+    loaded, delivery = spark.read.parquet(f"{tmp_dir}/loaded"), spark.read.parquet(f"{tmp_dir}/delivery")
+    plan = new_key_rows(loaded, delivery, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [k" in plan and "LeftSemi, BuildRight" in plan
+
+
 def test_first_arrivals_is_a_run_by_run_insert_only_load(spark):
     rows = [(1, "a", 1), (1, "b", 2), (2, "c", 2), (2, "c", 2), (None, "n", 1), (None, "m", 3), (3, "d", 3)]
     lines = spark.createDataFrame(rows, "k int, v string, run int")
