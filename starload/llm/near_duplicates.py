@@ -26,7 +26,8 @@ chance. With all phrases in one order, the rarest first, two texts can only be
 alike if the first phrase they share comes early in both: enough phrases must
 be left from there on. So texts are joined on their first phrases, and pairs
 are dropped by the places of these and by parities. Neither drops a pair that is
-alike.
+alike. Phrases that no other text has come first of all and are not joined, so
+a text with enough words of its own beside a common passage takes no part.
 
 A pair at the threshold of 0.8 shares a key with a chance of 0.41 for each of
 the 24 functions, so 3 in a million such pairs share none.
@@ -60,8 +61,9 @@ SMALL_GROUP = 32
 DRAWN = 4
 LANES = 4
 PARITIES = [f"p{i}" for i in range(LANES)]
-#: Phrases are counted by this many bits of their hash; it only sets their order.
-COUNTED_BITS = 20
+#: Phrases are counted by this many bits of their hash. With more phrases than
+#: buckets fewer of the single ones are known as such, which costs time only.
+COUNTED_BITS = 24
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mixed(np.arange(101, SKETCHES + 101, dtype=np.uint64))
 _ORDER = mixed(np.arange(201, PICKS + 201, dtype=np.uint64)) | np.uint64(1)
@@ -237,10 +239,16 @@ def _drawn(live: DataFrame, classes: DataFrame, phrases: DataFrame, threshold: f
     return paired(large, drawn).union(paired(small, small).where("a < b")).distinct()
 
 
-def first_phrases(phrases: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
-    """The rarest of the distinct ``phrases``, so many that a text with none of them is not alike."""
+def first_phrases(phrases: np.ndarray, single: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest of the distinct ``phrases``, so many that a text with none of them is not alike,
+    without those that no other text has; and their places in the order of all phrases of the text.
+    ``single`` has a bit for each bucket with one phrase, ``counts`` a number for each 64 buckets."""
+    bucket = phrases & np.uint32((1 << COUNTED_BITS) - 1)
+    alone = single[bucket >> 6] >> (bucket & 63).astype(np.uint64) & np.uint64(1) == 1
     first = len(phrases) - int(np.ceil(threshold * len(phrases) - 1e-6)) + 1
-    return phrases[np.lexsort((phrases, counts[phrases & np.uint32(len(counts) - 1)]))[:first]]
+    order = np.lexsort((phrases, np.where(alone, -1, counts[bucket >> 6])))[:first]
+    place = np.flatnonzero(~alone[order])
+    return phrases[order[place]], place
 
 
 def _possible(live: DataFrame, classes: DataFrame, phrases: DataFrame, threshold: float) -> DataFrame:
@@ -249,27 +257,28 @@ def _possible(live: DataFrame, classes: DataFrame, phrases: DataFrame, threshold
     texts = written(phrases.join(apart, "row").select("row", "class", "phrases"), "near-duplicates")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTED_BITS, np.int64)
         for batch in batches:
-            for body in batch.column(0):
-                total += np.bincount(np.frombuffer(body.as_py(), np.uint32) & np.uint32(len(total) - 1), minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "c"])
-
-    frequent = (texts.select("phrases").mapInArrow(counted, "bucket long, c long").groupBy("bucket")
-                .agg(F.sum("c").alias("c")).where(F.col("c") > SMALL_GROUP).toPandas())
-    counts = np.zeros(1 << COUNTED_BITS, np.int64)
-    counts[frequent["bucket"].to_numpy(np.int64)] = frequent["c"]
+            found = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32) & np.uint32((1 << COUNTED_BITS) - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in np.unique(found, return_counts=True)], ["bucket", "c"])
+
+    # One row for each 64 buckets, however many texts there are.
+    buckets = (texts.select("phrases").mapInArrow(counted, "bucket long, c long").groupBy("bucket").agg(F.sum("c").alias("c"))
+               .groupBy(F.shiftright("bucket", 6).alias("word"))
+               .agg(F.bit_or(F.expr("if(c = 1, shiftleft(1L, int(bucket & 63)), 0L)")).alias("single"), F.max("c").alias("c")).toPandas())
+    word = buckets["word"].to_numpy(np.int64)
+    single, counts = np.zeros(1 << COUNTED_BITS - 6, np.uint64), np.zeros(1 << COUNTED_BITS - 6, np.int64)
+    single[word] = buckets["single"].to_numpy(np.int64).view(np.uint64)
+    counts[word] = buckets["c"].where(buckets["c"] > SMALL_GROUP, 0)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((0, 5 + LANES), np.int64)]
             for row, own, body in zip(*(column.to_pylist() for column in batch.columns)):
                 distinct = np.unique(np.frombuffer(body, np.uint32))
-                rare = first_phrases(distinct, counts, threshold)
+                rare, place = first_phrases(distinct, single, counts, threshold)
                 out = np.empty((len(rare), 5 + LANES), np.int64)
                 out[:, 0], out[:, 1], out[:, 2] = row, own, len(distinct)
-                out[:, 3], out[:, 4], out[:, 5:] = np.arange(len(rare)), rare, parities(distinct)
+                out[:, 3], out[:, 4], out[:, 5:] = place, rare, parities(distinct)
                 found.append(out)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found).T.copy()],
                                              ["row", "class", "n", "place", "k", *PARITIES])

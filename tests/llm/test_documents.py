@@ -73,6 +73,20 @@ def test_near_duplicates(docs):
     assert near_duplicates.without_near_duplicates(docs).count() == sum(r.is_kept for r in got)
 
 
+def test_phrases_of_one_text_alone_are_not_joined():
+    single = np.zeros(1 << near_duplicates.COUNTED_BITS - 6, np.uint64)
+    counts = np.zeros(len(single), np.int64)
+    single[0] = 0b111110  # only this text has the phrases 1 to 5
+    phrases = np.arange(1, 21, dtype=np.uint32)
+    rare, place = near_duplicates.first_phrases(phrases, single, counts, 0.8)
+    assert len(rare) == len(place) == 0  # 15 of at least 20 phrases are too few
+    single[0] = 0b110
+    counts[0] = 9
+    phrases[19] = 64  # in a bucket of rarer phrases
+    rare, place = near_duplicates.first_phrases(phrases, single, counts, 0.8)
+    assert (rare.tolist(), place.tolist()) == ([64, 3, 4], [2, 3, 4])
+
+
 def test_near_duplicates_within_a_large_family(spark):
     """Invented texts: one text with six words changed. Only those changed in
     the same six places are alike, and all they share is shared by many."""
